@@ -23,15 +23,19 @@ SOURCE_COLUMNS = ["file_id", "path", "dir", "raw_text", "byte_size", "modified_a
 _PREFERENCE = ["scanned_at", "modified_at", "raw_text", "path", "dir", "byte_size"]
 
 
-def _latest(columns: list[str]) -> Column:
-    order = [c for c in _PREFERENCE if c in columns] + [c for c in columns if c not in _PREFERENCE]
+def _latest(columns: list[str], preference: list[str]) -> Column:
+    order = [c for c in preference if c in columns] + [c for c in columns if c not in preference]
     return F.max(F.struct(*[F.col(c) for c in order])).alias("_latest")
 
 
-def latest_per_file(df: DataFrame, key: str = "file_id") -> DataFrame:
-    """One row per ``key``: the preferred row by scan time, modification time, text."""
+def latest_per_file(df: DataFrame, key: str = "file_id", preference: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the preferred row by scan time, modification time, text.
+
+    ``preference`` overrides the order of the columns that decide.
+    """
     columns = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(_latest(columns)).select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns])
+    latest = _latest(columns, preference or _PREFERENCE)
+    return df.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def current_files(source_files: DataFrame) -> DataFrame:
