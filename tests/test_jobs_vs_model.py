@@ -394,3 +394,26 @@ def test_site_summary(spark, base_dir, model):
         sum(r["byte_size"] for r in model["asset_files"]),
     )
     assert collect(site.build_summary(spark, base_dir)) == [exp]
+
+
+def test_near_duplicates(spark, base_dir, model):
+    import itertools
+
+    sets = {}
+    for f, p in model["parsed"].items():
+        w = m.words(p["body"])
+        if len(w) >= 5:
+            sets[f] = frozenset(" ".join(w[i:i + 5]) for i in range(len(w) - 4))
+    exp = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            exp[(a, b)] = j
+    from pressroom.plans import similarity
+
+    got = {(a, b): j for a, b, j in collect(similarity.near_duplicate_pages(spark, base_dir))}
+    assert all(j >= 0.8 for j in got.values())
+    assert all(abs(got[k] - exp[k]) < 1e-12 for k in got)
+    identical = {k for k, j in exp.items() if j == 1.0}
+    assert identical <= set(got)
+    assert len(set(got) & set(exp)) >= 0.95 * len(exp)
