@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +61,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of ``job``."""
     root = work_root(spark)
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used before a DataFrame is read by several passes (model fits,
+    iterations): every pass then starts from the written rows instead of
+    recomputing the whole lineage, and a lost executor costs no recompute.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
