@@ -27,6 +27,53 @@ EXTENSION_MEDIA_TYPES = {
 MAX_PAGE_WIDTH = 1920
 HEAVY_BYTES = 1_000_000
 
+# Plain SQL statements of four asset reports over a view named asset_files (DuckDB
+# dialect).  They state the results the DataFrame plans below must give.
+
+DUPLICATE_ASSETS_SQL = """
+WITH g AS (
+    SELECT content_hash, byte_size, count(DISTINCT asset_id) AS group_size, min(asset_id) AS keeper
+    FROM asset_files
+    GROUP BY content_hash, byte_size
+    HAVING count(DISTINCT asset_id) >= 2
+)
+SELECT a.content_hash, a.asset_id, a.path, g.group_size::BIGINT AS group_size, g.keeper,
+       (CASE WHEN a.asset_id = g.keeper THEN 0 ELSE a.byte_size END)::BIGINT AS wasted_bytes
+FROM asset_files a JOIN g ON a.content_hash = g.content_hash AND a.byte_size = g.byte_size
+"""
+
+ASSET_USAGE_BY_TYPE_SQL = """
+SELECT media_type, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+       count(*)::BIGINT AS n_assets, sum(byte_size)::BIGINT AS total_bytes,
+       (count(*) FILTER (WHERE byte_size = 0))::BIGINT AS n_empty, max(byte_size)::BIGINT AS max_bytes
+FROM asset_files
+GROUP BY 1, 2
+"""
+
+LARGEST_ASSETS_PER_FOLDER_SQL = """
+SELECT folder, asset_id, byte_size, rank
+FROM (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, asset_id, byte_size,
+           (row_number() OVER (PARTITION BY regexp_extract(path, '^(.*)/[^/]*$', 1)
+                               ORDER BY byte_size DESC NULLS LAST, asset_id))::INTEGER AS rank
+    FROM asset_files
+)
+WHERE rank <= 3
+"""
+
+IMAGE_AUDIT_SQL = """
+WITH r AS (
+    SELECT asset_id, width, height, byte_size, width::BIGINT * height::BIGINT AS pixels
+    FROM asset_files
+    WHERE media_type LIKE 'image/%' AND media_type <> 'image/svg+xml'
+)
+SELECT asset_id, 'no_dimensions' AS problem, pixels FROM r WHERE width IS NULL OR height IS NULL
+UNION ALL
+SELECT asset_id, 'oversized', pixels FROM r WHERE width > 1920
+UNION ALL
+SELECT asset_id, 'heavy', pixels FROM r WHERE byte_size > 1000000
+"""
+
 
 def manifest(assets: DataFrame, exclude: list[str]) -> DataFrame:
     """Assets the build publishes: not under any configured exclude folder."""
