@@ -36,7 +36,9 @@ from pressroom.sources import SiteTables
 HASH_FEATURES = 1 << 16
 SUGGESTED_TAGS = 3
 TOPIC_TERMS = 8
-LSI_VOCABULARY = 2000
+# The latent space is fitted on the driver from a vocabulary x vocabulary covariance,
+# at a cost cubic in the vocabulary, so it uses the most frequent words only.
+LSI_VOCABULARY = 640
 LSI_DIMENSIONS = 32
 RELATED_POSTS = 10
 LSH_TABLES = 6
