@@ -22,6 +22,16 @@ SOURCE_COLUMNS = ["file_id", "path", "dir", "raw_text", "byte_size", "modified_a
 # the remaining columns only make the pick deterministic between equal rows.
 _PREFERENCE = ["scanned_at", "modified_at", "raw_text", "path", "dir", "byte_size"]
 
+# The same rule as plain SQL over a view named source_files (DuckDB dialect); reports
+# that read current files state their results on top of it.
+CURRENT_FILES_SQL = """
+SELECT * FROM source_files
+QUALIFY row_number() OVER (
+    PARTITION BY file_id
+    ORDER BY scanned_at DESC, modified_at DESC NULLS LAST, raw_text DESC, path DESC, dir DESC, byte_size DESC NULLS LAST
+) = 1
+"""
+
 
 def _latest(columns: list[str], preference: list[str]) -> Column:
     order = [c for c in preference if c in columns] + [c for c in columns if c not in preference]

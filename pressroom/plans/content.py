@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pressroom.functions import dates
 from pressroom.functions.paths import top_folder
 from pressroom.functions.text import WORD_PATTERN, crlf_to_lf, is_blank, trim_ws, utf8_length, word_count, words
+from pressroom.operators.current import CURRENT_FILES_SQL
 from pressroom.operators.front_matter import FRONT_MATTER_COLUMNS
 from pressroom.operators.ranking import rank_within
 from pressroom.plans import config
@@ -207,6 +208,22 @@ def inverted_index(published: DataFrame) -> DataFrame:
 # ---- files and folders ---------------------------------------------------------------
 
 
+# Plain SQL statement of the folder rollup over a view named source_files (DuckDB dialect).
+FOLDER_TREE_ROLLUP_SQL = f"""
+WITH cur AS ({CURRENT_FILES_SQL}),
+     p AS (
+         SELECT string_split(dir, '/') AS parts, strlen(raw_text) AS b,
+                unnest(generate_series(1, len(string_split(dir, '/')))) AS i
+         FROM cur
+         WHERE dir <> ''
+     )
+SELECT array_to_string(parts[1:i], '/') AS folder, i::INTEGER AS depth, count(*)::BIGINT AS n_files,
+       sum(b)::BIGINT AS total_bytes, (count(*) FILTER (WHERE i = len(parts)))::BIGINT AS n_direct
+FROM p
+GROUP BY 1, 2
+"""
+
+
 def folder_rollup(current: DataFrame) -> DataFrame:
     parts = F.split("dir", "/")
     prefixes = F.transform(

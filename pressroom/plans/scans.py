@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.paths import extension
 from pressroom.functions.text import BOM, utf8_length
-from pressroom.operators.current import SOURCE_COLUMNS, current_files, current_with_versions, latest_per_file, row_fingerprint
+from pressroom.operators.current import (
+    CURRENT_FILES_SQL,
+    SOURCE_COLUMNS,
+    current_files,
+    current_with_versions,
+    latest_per_file,
+    row_fingerprint,
+)
 from pressroom.operators.versioned import VersionedTable
 from pressroom.session import run_folder
 from pressroom.sources import SiteTables
@@ -37,6 +44,24 @@ def write_current_table(current: DataFrame, path: str) -> None:
     current.repartition("file_id").sortWithinPartitions("file_id").write.mode("overwrite").parquet(path)
 
 
+# Plain SQL statements of two scan reports over a view named source_files (DuckDB dialect).
+
+SCAN_DUPLICATES_REPORT_SQL = """
+WITH n AS (SELECT file_id, count(*) AS n_rows FROM source_files GROUP BY file_id HAVING count(*) > 1),
+     d AS (SELECT file_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM source_files) GROUP BY file_id),
+     t AS (SELECT file_id, count(*) AS n_texts FROM (SELECT DISTINCT file_id, raw_text FROM source_files) GROUP BY file_id)
+SELECT n.file_id, n.n_rows::BIGINT AS n_rows, d.n_distinct::BIGINT AS n_distinct, t.n_texts::BIGINT AS n_texts
+FROM n JOIN d USING (file_id) JOIN t USING (file_id)
+"""
+
+SIZE_MISMATCH_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_FILES_SQL})
+SELECT file_id, byte_size AS reported, strlen(raw_text)::BIGINT AS actual, (byte_size - strlen(raw_text))::BIGINT AS diff
+FROM cur
+WHERE byte_size IS NULL OR byte_size <> strlen(raw_text)
+"""
+
+
 def duplicate_report(source_files: DataFrame) -> DataFrame:
     cols = SOURCE_COLUMNS
     return (
