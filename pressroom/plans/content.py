@@ -242,6 +242,17 @@ def folder_rollup(current: DataFrame) -> DataFrame:
     )
 
 
+# Plain SQL statement of the stale-content report at the default as-of time (DuckDB dialect).
+STALE_CONTENT_SQL = f"""
+WITH cur AS ({CURRENT_FILES_SQL})
+SELECT file_id, dir,
+       floor(({int(DEFAULT_AS_OF.timestamp())} - epoch(modified_at)) / 86400)::INTEGER AS age_days,
+       (row_number() OVER (PARTITION BY dir ORDER BY modified_at, file_id))::INTEGER AS rank
+FROM cur
+WHERE epoch(modified_at) < {int(DEFAULT_AS_OF.timestamp()) - STALE_AFTER_DAYS * 86400}
+"""
+
+
 def stale(current: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     cutoff = as_of - dt.timedelta(days=STALE_AFTER_DAYS)
     age = F.floor((F.lit(int(as_of.timestamp())) - F.unix_micros("modified_at") / 1_000_000) / 86400)

@@ -62,6 +62,22 @@ WHERE byte_size IS NULL OR byte_size <> strlen(raw_text)
 """
 
 
+ENCODING_REPORT_SQL = rf"""
+WITH cur AS ({CURRENT_FILES_SQL}),
+     e AS (SELECT dir, raw_text, regexp_extract(path, '([^/]*)$', 1) AS seg FROM cur)
+SELECT dir, count(*)::BIGINT AS n_files,
+       (count(*) FILTER (WHERE starts_with(raw_text, chr(65279))))::BIGINT AS n_bom,
+       (count(*) FILTER (WHERE contains(raw_text, chr(13) || chr(10))))::BIGINT AS n_crlf,
+       (count(*) FILTER (WHERE contains(seg, '.')
+                           AND regexp_matches(regexp_extract(seg, '\.([^.]*)$', 1), '\p{{Lu}}')))::BIGINT AS n_upper_ext,
+       (count(*) FILTER (WHERE regexp_matches(
+            CASE WHEN starts_with(raw_text, chr(65279)) THEN substr(raw_text, 2) ELSE raw_text END,
+            '[^\x00-\x7F]')))::BIGINT AS n_non_ascii
+FROM e
+GROUP BY dir
+"""
+
+
 def duplicate_report(source_files: DataFrame) -> DataFrame:
     cols = SOURCE_COLUMNS
     return (

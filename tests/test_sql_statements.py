@@ -18,6 +18,8 @@ CASES = [
     (scans.scan_duplicates_report, scans.SCAN_DUPLICATES_REPORT_SQL),
     (scans.size_mismatch_report, scans.SIZE_MISMATCH_REPORT_SQL),
     (content.folder_tree_rollup, content.FOLDER_TREE_ROLLUP_SQL),
+    (scans.encoding_report, scans.ENCODING_REPORT_SQL),
+    (content.stale_content, content.STALE_CONTENT_SQL),
 ]
 
 
