@@ -64,7 +64,10 @@ def pagerank(
         )
         dangling = state.where(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         per_folder = links.join(contrib, "file_id").groupBy(F.col("folder").alias("dir")).agg(F.sum("c").alias("s"))
-        inflow = F.coalesce(F.col("s"), F.lit(0.0)) - F.when(F.col("self") == 1, F.col("rank") / F.col("outdeg")).otherwise(0.0)
+        # A file linking to its own folder received its own share; take it back.  A file
+        # whose only target is itself has no out-edges and sent nothing.
+        own_share = F.when((F.col("self") == 1) & (F.col("outdeg") > 0), F.col("rank") / F.col("outdeg"))
+        inflow = F.coalesce(F.col("s"), F.lit(0.0)) - F.coalesce(own_share, F.lit(0.0))
         new_rank = (1 - damping) / n + damping * (inflow + dangling / n)
         state = _checkpoint(
             state.join(per_folder, "dir", "left").select(
