@@ -13,8 +13,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def local_session(cores: int = 8, app: str = "pressroom", **extra: str) -> SparkSession:
     """A local session tuned for small inputs (tests, samples, the CLI).
 
-    Cluster deployments should build their own session; every job in this
-    package only relies on the settings a cluster already has.
+    It gets a fresh checkpoint folder unless ``extra`` names one.  Cluster
+    deployments should build their own session; every job in this package
+    only relies on the settings a cluster already has.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -25,6 +26,7 @@ def local_session(cores: int = 8, app: str = "pressroom", **extra: str) -> Spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config(CHECKPOINT_KEY, extra.pop(CHECKPOINT_KEY, None) or tempfile.mkdtemp(prefix="pressroom-"))
     )
     for key, value in extra.items():
         builder = builder.config(key, value)
@@ -34,19 +36,14 @@ def local_session(cores: int = 8, app: str = "pressroom", **extra: str) -> Spark
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the session's ``spark.checkpoint.dir`` (on a cluster a folder every
-    executor can reach).  Only when the session has none, as in a local run,
-    a fresh local folder is made and registered as the checkpoint folder.
+    It is the session's ``spark.checkpoint.dir``, which every executor must be
+    able to reach.  A session without one is an error: a folder on the
+    driver's own disk would be invisible to the executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="pressroom-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -72,3 +69,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the work root and read it back.
+
+    Like :func:`checkpointed`, this cuts the lineage, but the copy is
+    compressed and later passes read only the columns they use.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
