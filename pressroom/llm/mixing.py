@@ -14,6 +14,7 @@ that reaches them.  A null source is a source of its own, last in order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from pressroom.session import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
-RANGE_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -90,8 +90,8 @@ def mix_sources(
         ),
         "mixing",
     )
-    # Rows to a range stay about the same at any corpus size.
-    ranges = max(1, -(-sized.count() // RANGE_ROWS)) * 4
+    # As many ranges as rows to a range, so neither of the two sums has a long way to run.
+    ranges = isqrt(sized.count()) + 1
     sized = sized.withColumn("_range", F.expr(f"int(_key div {(1 << 63) // ranges + 1})"))
 
     parts = sized.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))

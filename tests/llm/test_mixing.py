@@ -24,8 +24,7 @@ def targets_by_repeated_sharing(sizes, weights, epochs):
             left -= settled[s]
 
 
-def test_sources_meet_their_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
+def test_sources_meet_their_targets(spark):
     rng = random.Random(2)
     names = ["b", "B", "é", None, "tiny", "zz"]
     chosen = rng.choices(names, [500, 30, 40, 60, 2, 20], k=700)
