@@ -25,7 +25,8 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,10 +45,12 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 _MAGIC = b"PACKIDS1"
 _TRAILER = struct.Struct("<QQQQ8s")
-_CACHED = 300_000
-# A word with the space in front of it, or white space that belongs to no word.
-_PART = re.compile(r" ?[^ \t\r\n]+|[ \t\r\n]+(?![^ \t\r\n])|[ \t\r\n]+")
-_RARE_SPACE = re.compile(r"[^\S \t\r\n]|[\x1c-\x1f\x85]")
+_REMEMBERED = 400_000
+_CUT = "\0"
+# Texts with white space beside white space, rare white space, or the cut sign.
+_UNUSUAL = re.compile(r"\s\s|[^\S \n]|[\x00\x1c-\x1f\x85]")
+_MIXED_SIGNS = re.compile(r"[^\w\s][.,]")
+_WORD_AND_SIGNS = re.compile(r"( ?[^\W\d_]+)([^\w\s']+)")
 
 FILES = "path string, first_id long, n_docs long, n_ids long"
 
@@ -147,33 +150,68 @@ class TokenFile:
             start = end
 
 
+class WordIds(dict):
+    """Packed ids of words, each with the space in front of it, worked out when asked for.
+
+    Keeps the words used lately: when ``_REMEMBERED`` are there, they become the older
+    generation, and the one before is forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.older = tokenizer, {}
+        # Byte-level vocabularies write each byte as a printable character.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.printable = dict(zip(plain, plain)) | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if word.removeprefix(" ").isalpha():
+                # Letters are one unit to the tokenizer, so its model can have them directly.
+                tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.printable))
+                ids = array("I", [t.id for t in tokens]).tobytes()
+            elif (parts := _WORD_AND_SIGNS.fullmatch(word)) and parts[1].strip().isalpha():
+                return self[parts[1]] + self[parts[2]]
+            else:
+                ids = self.whole(word)
+        if len(self) >= _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class TextEncoder:
-    """Encodes whole texts and remembers the ids of recent words.
+    """Encodes whole texts for a byte-level BPE tokenizer.
 
-    The tokenizer never joins a word with the white space that follows it or with more
-    than one space before it, so a text's ids are those of its parts.  Texts with other
-    white space than blanks, tabs and line ends are encoded in one piece.  Strings that
-    look like special tokens are ordinary text.
+    Such a tokenizer first cuts a text into words, signs and white space, which never
+    share an id.  Where single spaces and line ends stand between words, the text can
+    be cut there, and the ids of words that come again are reused.  Other texts are
+    encoded in one piece.  Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        return (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self.vocabulary_size = tokenizer.get_vocab_size()
+        self.words = WordIds(tokenizer)
 
     def encode(self, text: str) -> np.ndarray:
-        if _RARE_SPACE.search(text):
-            return np.frombuffer(*self._encode([text]), np.uint32)
-        parts = _PART.findall(text)
-        if missing := list({p for p in parts if p not in self.known}):
-            self.known.update(zip(missing, self._encode(missing)))
-        ids = b"".join(map(self.known.__getitem__, parts))
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        return np.frombuffer(ids, np.uint32)
+        if _UNUSUAL.search(text):
+            return np.frombuffer(self.words.whole(text), np.uint32)
+        cut = text.replace(" ", f"{_CUT} ").replace("\n", f"{_CUT}\n{_CUT}")
+        if not _MIXED_SIGNS.search(text):
+            cut = cut.replace(f",{_CUT}", f"{_CUT},{_CUT}").replace(f".{_CUT}", f"{_CUT}.{_CUT}")
+        return np.frombuffer(b"".join([self.words[w] for w in cut.split(_CUT) if w]), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, read once in each process."""
+    return TextEncoder(path)
 
 
 def write_token_files(
@@ -188,7 +226,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, count = TextEncoder(tokenizer_file), None, 0
+        encoder, writer = text_encoder(tokenizer_file), None
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/ids-{TaskContext.get().partitionId():06d}.bin"
         own = f"{root}/.{uuid.uuid4().hex}"
@@ -197,7 +235,7 @@ def write_token_files(
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
                 if writer is None:
                     store.create_dir(root)
-                    writer = TokenFileWriter(store.open_output_stream(own), encoder.tokenizer.get_vocab_size())
+                    writer = TokenFileWriter(store.open_output_stream(own), encoder.vocabulary_size)
                 writer.add(doc_id, np.concatenate([encoder.encode(text.as_py()), closing]))
         if writer:
             writer.close()
