@@ -8,8 +8,7 @@ output is no longer the beginning of the next.  Inside a turn's part, a second
 rendering with a marker character in place of the text shows where the text starts
 and what follows it.
 
-A conversation is one text, so it is formatted by one task, and its cost grows with
-the square of its turns.
+A conversation is one text, so it is formatted by one task.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
+WINDOW = 16
 MARKER = "\ue000"
 NEWLINE, ESCAPED_NEWLINE = "\n", "\\\n"
 _ROLE = re.compile(r"### ((?:[^\\\n]|\\.)*):\n", re.S)
@@ -58,30 +59,53 @@ def turn_template(turns: list[Turn]) -> str:
 
 def read_turns(formatted: str) -> list[Turn]:
     """The turns that :func:`turn_template` has written."""
-    turns = []
-    while formatted:
-        head = _ROLE.match(formatted)
-        text, formatted = formatted[head.end() :].split("</turn>\n", 1)
-        turns.append((unescape(head[1]), unescape(text)))
+    turns, at = [], 0
+    while at < len(formatted):
+        head = _ROLE.match(formatted, at)
+        end = formatted.index("</turn>\n", head.end())
+        turns.append((unescape(head[1]), unescape(formatted[head.end() : end])))
+        at = end + len("</turn>\n")
     return turns
 
 
-def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
-    """Render a conversation and find each turn in it.
-
-    Raises :class:`RewritesHistory` if a longer conversation doesn't start with the
-    output of a shorter one.  A text that the template leaves out has an empty span.
-    """
-    before, spans = template([]), []
+def _successive(context: list[Turn], turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
+    """What the template writes for ``turns`` after ``context``, and their spans in it."""
+    first = before = template(context)
+    spans = []
     for n, (role, _) in enumerate(turns, 1):
-        now, marked = template(turns[:n]), template([*turns[: n - 1], (role, MARKER)])
+        now, marked = template([*context, *turns[:n]]), template([*context, *turns[: n - 1], (role, MARKER)])
         if not now.startswith(before) or not marked.startswith(before):
             raise RewritesHistory(f"turn {n} changes the turns before it")
         at = marked.rfind(MARKER, len(before))
         start, end = (at, len(now) - (len(marked) - at - 1)) if at >= 0 else (len(now), len(now))
-        spans.append(Span(len(before), start, end, len(now)))
+        spans.append(Span(*(x - len(first) for x in (len(before), start, end, len(now)))))
         before = now
-    return before, spans
+    return before[len(first) :], spans
+
+
+def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
+    """Render a conversation and find each turn in it.
+
+    Long conversations are taken ``WINDOW`` turns at a time, each window after the turn
+    before it.  If the windows add up to exactly what the template writes for the whole
+    conversation, their spans hold.  If not, each turn needs all turns before it.
+
+    Raises :class:`RewritesHistory` if a longer conversation doesn't start with the
+    output of a shorter one.  A text that the template leaves out has an empty span.
+    """
+    opening = template([])
+    if len(turns) > WINDOW:
+        parts, spans, length = [opening], [], len(opening)
+        with suppress(RewritesHistory):
+            for at in range(0, len(turns), WINDOW):
+                text, found = _successive(turns[max(0, at - 1) : at], turns[at : at + WINDOW], template)
+                parts.append(text)
+                spans += [Span(*(x + length for x in span)) for span in found]
+                length += len(text)
+            if "".join(parts) == (whole := template(turns)):
+                return whole, spans
+    text, spans = _successive([], turns, template)
+    return opening + text, [Span(*(x + len(opening) for x in span)) for span in spans]
 
 
 _SPANS = "array<struct<role: string, start: int, text_start: int, text_end: int, end: int>>"
