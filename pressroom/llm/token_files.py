@@ -45,7 +45,7 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 _MAGIC = b"PACKIDS1"
 _TRAILER = struct.Struct("<QQQQ8s")
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 _CUT = "\0"
 # Texts with white space beside white space, rare white space, or the cut sign.
 _UNUSUAL = re.compile(r"\s\s|[^\S \n]|[\x00\x1c-\x1f\x85]")
