@@ -4,9 +4,10 @@ A text is a path through a lattice whose edges are vocabulary pieces.  Spaces ar
 written as U+2581, with one in front of the text; characters without a piece are
 spelled with the vocabulary's byte pieces.
 
-No piece goes on from another character to a space, and none holds a line end.
-Every path therefore passes the borders of *chunks* (spaces and the characters
-that follow them), and work on a chunk can be reused wherever it occurs.
+No piece goes on from another character to a space, none holds a line end, and in
+most vocabularies none goes on from a letter to a sign.  Every path therefore passes
+the borders of *chunks*, such as words, and work on a chunk can be reused wherever
+it occurs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-_CHUNK = re.compile(r" *[^ \n]+| +|\n")
+_LETTERS, _SIGNS = "A-Za-zÀ-ɏ", r"!-/:-@\[-`{-~"
+_SPACED = re.compile(r" *[^ \n]+| +|\n")
+_WORDS = re.compile(rf" *[{_LETTERS}]++(?![^ \n{_SIGNS}])| *[^ \n]+| +|\n")
 _ZIPF_SHIFT = 2.7
 
 
@@ -66,6 +69,13 @@ class PieceVocabulary:
         if any("\n" in p or re.search("[^ ] ", p) for p in self.pieces):
             raise ValueError(f"{path}: pieces that cross word borders are not supported")
         self.longest = max(map(len, self.pieces))
+        # Also all beginnings of pieces, as None: a search stops where no piece can follow.
+        self.starts = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
+        self.border = _SPACED if any(re.search(f"[{_LETTERS}][{_SIGNS}]", p) for p in self.pieces) else _WORDS
+
+    def chunks(self, text: str) -> list[str]:
+        """The chunks of a text, with the space in front that SentencePiece adds."""
+        return self.border.findall(f" {text}")
 
     def spelled(self, char: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character's byte pieces."""
@@ -91,33 +101,29 @@ class PieceVocabulary:
         Ids are packed as unsigned 32-bit integers.  Of equal paths, the one whose last
         piece is longest is first, then the one whose next to last is, and so on.
         """
-        get, longest, low = self.pieces.get, self.longest, float("-inf")
-        first, second, back = [0.0], [low], [(0, ())]
-        for end in range(1, len(chunk) + 1):
-            top = next_top = low
-            via = None
-            single = False
-            for start in range(end - longest if end > longest else 0, end):
-                piece = get(chunk[start:end])
-                if piece is None:
+        get, n, low = self.starts.get, len(chunk), float("-inf")
+        first, second, back = [low] * (n + 1), [low] * (n + 1), [None] * (n + 1)
+        first[0] = 0.0
+        for start in range(n):
+            base, spare = first[start], second[start]
+            for end in range(start + 1, n + 1):
+                piece = get(chunk[start:end], 0)
+                if end == start + 1 and not piece:
+                    score, ids = self.spelled(chunk[start])
+                elif piece:
+                    score, ids = piece
+                elif piece is None:
                     continue
-                single = start == end - 1
-                score = first[start] + piece[0]
-                if score > top:
-                    next_top, top, via = max(top, second[start] + piece[0]), score, (start, piece[1])
-                else:
-                    next_top = max(next_top, score)
-            if not single:
-                score, ids = self.spelled(chunk[end - 1])
-                other = second[end - 1] + score
-                score += first[end - 1]
-                if score > top:
-                    next_top, top, via = max(top, other), score, (end - 1, ids)
                 else:
-                    next_top = max(next_top, score)
-            first.append(top)
-            second.append(next_top)
-            back.append(via)
+                    break
+                total = base + score
+                if total > first[end]:
+                    second[end] = max(first[end], spare + score)
+                    first[end], back[end] = total, (start, ids)
+                elif total > second[end]:
+                    second[end] = total
+                if piece == 0:
+                    break
         path, at = [], len(chunk)
         while at:
             at, ids = back[at]
@@ -148,11 +154,6 @@ def n_best(ends: list[list[Edge]], n: int) -> list[tuple[float, list[tuple[int,
     return found
 
 
-def chunks(text: str) -> list[str]:
-    """The chunks of a text, with the space in front that SentencePiece adds."""
-    return _CHUNK.findall(f" {text}")
-
-
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> PieceVocabulary:
     """The vocabulary of a model file, read once in each process."""

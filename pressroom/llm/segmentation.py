@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import nsmallest
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressroom.llm.pieces import PieceVocabulary, chunks, n_best, vocabulary
+from pressroom.llm.memo import Memo
+from pressroom.llm.pieces import Edge, PieceVocabulary, n_best, vocabulary
 from pressroom.llm.tables import read_table, tokenizer_file
 
 N_BEST = 4
 MODEL = "piece_bpe_32k.model"
-_CACHED = 200_000
+_REMEMBERED = 400_000
 _BATCH_IDS = 1 << 20
 
 SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
@@ -36,45 +39,37 @@ class Segmenter:
 
     def __init__(self, pieces: PieceVocabulary):
         self.pieces = pieces
-        self.known: dict[str, tuple[float, float, bytes]] = {}
-
-    def best(self, text: str) -> tuple[list[str], list[tuple[float, float, bytes]]]:
-        parts = chunks(text)
-        for part in parts:
-            if part not in self.known:
-                self.known[part] = self.pieces.best(part)
-        paths = [self.known[p] for p in parts]
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        return parts, paths
+        self.known = Memo(pieces.best, _REMEMBERED)
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations: (score, ids as packed unsigned 32-bit integers)."""
-        parts, paths = self.best(text)
-        total = sum(p[0] for p in paths)
-        ids = [p[2] for p in paths]
+        parts = self.pieces.chunks(text)
+        paths = [self.known[p] for p in parts]
+        total, ids = sum([p[0] for p in paths]), [p[2] for p in paths]
         found = [(total, b"".join(ids))]
         if n == 1:
             return found
-        places = sorted(nsmallest(n - 1, range(len(parts)), key=lambda i: (paths[i][1], i)))
-        joined, borders = [[]], [0]
+        places = sorted(i for _, i in nsmallest(n - 1, zip([p[1] for p in paths], count())))
+        # The lattices of the chosen chunks in a row, and the fixed ids around them.
+        joined, borders, between, after = [[]], [0], [], 0
         for place in places:
             at = borders[-1]
-            joined += [[e._replace(start=e.start + at) for e in own] for own in self.pieces.edges(parts[place])[1:]]
+            joined += [[Edge(e.start + at, e.score, e.ids) for e in own] for own in self.pieces.edges(parts[place])[1:]]
             borders.append(len(joined) - 1)
-        rest = total - sum(paths[i][0] for i in places)
-        kept = [paths[i][2] for i in places]
+            between.append(b"".join(ids[after:place]))
+            after = place + 1
+        rest, last = total - sum(paths[i][0] for i in places), b"".join(ids[after:])
         for score, path in n_best(joined, n):
-            changed, edges, at = ids.copy(), iter(path), 0
-            for place, border in zip(places, borders[1:]):
+            edges, at, text = iter(path), 0, []
+            for fixed, border in zip(between, borders[1:]):
                 own = []
                 while at < border:
                     edge = next(edges)
                     at += self._width(edge)
                     own += edge
-                changed[place] = array("I", own).tobytes()
-            if [changed[i] for i in places] != kept:
-                found.append((rest + score, b"".join(changed)))
+                text += fixed, array("I", own).tobytes()
+            if (whole := b"".join([*text, last])) != found[0][1]:
+                found.append((rest + score, whole))
         return found[:n]
 
     def _width(self, ids: tuple[int, ...]) -> int:
@@ -82,6 +77,12 @@ class Segmenter:
         return len(b"".join(self.pieces.texts[i] for i in ids).decode())
 
 
+@lru_cache(maxsize=1)
+def segmenter(model_file: str) -> Segmenter:
+    """The segmenter of a model file, kept for all tasks of a process."""
+    return Segmenter(vocabulary(model_file))
+
+
 def _column(texts: list[list[tuple[float, bytes]]]) -> pa.Array:
     """The segmentations of several texts as one Arrow column."""
     flat = [s for text in texts for s in text]
@@ -101,11 +102,11 @@ def segment_texts(docs: DataFrame, model_file: str, text_col: str = "text", n: i
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary(model_file))
+        segments = segmenter(model_file)
         for batch in batches:
             begin, done, size = 0, [], 0
             for row, text in enumerate(batch[text_col], 1):
-                done.append(segmenter.segment(text.as_py() or "", n))
+                done.append(segments.segment(text.as_py() or "", n))
                 size += sum(len(ids) // 4 for _, ids in done[-1])
                 if size > _BATCH_IDS or row == len(batch):
                     part = batch.slice(begin, row - begin)

@@ -51,18 +51,22 @@ _SCORES = "id long, held_out boolean, n_words long, n_known long, base double, s
 def word_log_probability(word: str, pieces: PieceVocabulary, logs: np.ndarray | list[float]) -> float:
     """Natural log of the summed probability of all ways to cut `` word`` into pieces."""
     text = f" {word}"
-    get, longest = pieces.pieces.get, pieces.longest
-    reach = [0.0]
-    for end in range(1, len(text) + 1):
-        terms = []
-        for start in range(end - longest if end > longest else 0, end):
-            if (piece := get(text[start:end])) is not None:
-                terms.append(reach[start] + logs[piece[1]])
+    get, n = pieces.starts.get, len(text)
+    terms: list[list[float]] = [[] for _ in range(n + 1)]
+    reach = 0.0
+    for start in range(n):
+        for end in range(start + 1, n + 1):
+            piece = get(text[start:end], 0)
+            if piece:
+                terms[end].append(reach + logs[piece[1]])
+            elif piece == 0:
+                break
         # Byte pieces can spell any character, also one that has a piece.
-        terms.append(reach[end - 1] + sum(logs[i] for i in pieces.spelled(text[end - 1])[1]))
-        top = max(terms)
-        reach.append(top + log(sum(exp(t - top) for t in terms)))
-    return reach[-1]
+        own = terms[start + 1]
+        own.append(reach + sum(logs[i] for i in pieces.spelled(text[start])[1]))
+        top = max(own)
+        reach = top + log(sum([exp(t - top) for t in own]))
+    return reach
 
 
 def piece_log_probabilities(pieces: PieceVocabulary, counts: dict[int, int], n_docs: int) -> tuple[np.ndarray, float]:

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pressroom.llm.memo import Memo
 from pressroom.llm.tables import read_table, tokenizer_file
 from pressroom.session import run_folder
 
@@ -150,40 +151,6 @@ class TokenFile:
             start = end
 
 
-class WordIds(dict):
-    """Packed ids of words, each with the space in front of it, worked out when asked for.
-
-    Keeps the words used lately: when ``_REMEMBERED`` are there, they become the older
-    generation, and the one before is forgotten.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.older = tokenizer, {}
-        # Byte-level vocabularies write each byte as a printable character.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.printable = dict(zip(plain, plain)) | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if word.removeprefix(" ").isalpha():
-                # Letters are one unit to the tokenizer, so its model can have them directly.
-                tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.printable))
-                ids = array("I", [t.id for t in tokens]).tobytes()
-            elif (parts := _WORD_AND_SIGNS.fullmatch(word)) and parts[1].strip().isalpha():
-                return self[parts[1]] + self[parts[2]]
-            else:
-                ids = self.whole(word)
-        if len(self) >= _REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
 class TextEncoder:
     """Encodes whole texts for a byte-level BPE tokenizer.
 
@@ -194,14 +161,30 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.vocabulary_size = tokenizer.get_vocab_size()
-        self.words = WordIds(tokenizer)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.vocabulary_size = self.tokenizer.get_vocab_size()
+        self.words = Memo(self._word, _REMEMBERED)
+        # Byte-level vocabularies write each byte as a printable character.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.printable = dict(zip(plain, plain)) | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a word with the space in front of it."""
+        if word.removeprefix(" ").isalpha():
+            # Letters are one unit to the tokenizer, so its model can have them directly.
+            tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.printable))
+            return array("I", [t.id for t in tokens]).tobytes()
+        if (parts := _WORD_AND_SIGNS.fullmatch(word)) and parts[1].strip().isalpha():
+            return self.words[parts[1]] + self.words[parts[2]]
+        return self._whole(word)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if _UNUSUAL.search(text):
-            return np.frombuffer(self.words.whole(text), np.uint32)
+            return np.frombuffer(self._whole(text), np.uint32)
         cut = text.replace(" ", f"{_CUT} ").replace("\n", f"{_CUT}\n{_CUT}")
         if not _MIXED_SIGNS.search(text):
             cut = cut.replace(f",{_CUT}", f"{_CUT},{_CUT}").replace(f".{_CUT}", f"{_CUT}.{_CUT}")
