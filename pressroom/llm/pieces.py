@@ -131,14 +131,14 @@ class PieceVocabulary:
         return first[-1], first[-1] - second[-1], array("I", path[::-1]).tobytes()
 
 
-def n_best(ends: list[list[Edge]], n: int) -> list[tuple[float, list[tuple[int, ...]]]]:
-    """The ``n`` best paths of a lattice, or all if it has fewer: (score, ids by edge).
+def n_best(ends: list[list[Edge]], n: int) -> list[tuple[float, list[Edge]]]:
+    """The ``n`` best paths of a lattice, or all if it has fewer.
 
     The forward pass gives every node the score of the best path that leads to it.
     The backward search extends paths from the last node to the first and always takes
     up the one whose own score plus that of its node is highest.  This sum is exactly
     what the path can still reach, so paths are completed in order of their scores.
-    Of equal paths, the one found first by ids from the end comes first.
+    Of equal paths, the one whose last edges come first in order is first.
     """
     reach = [0.0]
     for own in ends[1:]:
@@ -150,7 +150,7 @@ def n_best(ends: list[list[Edge]], n: int) -> list[tuple[float, list[tuple[int,
             found.append((done, [*reversed(path)]))
             continue
         for e in ends[node]:
-            heappush(todo, (-(done + e.score + reach[e.start]), (*path, e.ids), e.start, done + e.score))
+            heappush(todo, (-(done + e.score + reach[e.start]), (*path, e), e.start, done + e.score))
     return found
 
 

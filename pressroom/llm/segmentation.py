@@ -9,6 +9,7 @@ forward Viterbi scores, lists them in order.
 
 from __future__ import annotations
 
+import hashlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,9 @@ N_BEST = 4
 MODEL = "piece_bpe_32k.model"
 _REMEMBERED = 400_000
 _BATCH_IDS = 1 << 20
+_ROWS = 500
 
+_END = Edge(1 << 62, 0.0, ())
 SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
 
 
@@ -40,6 +43,7 @@ class Segmenter:
     def __init__(self, pieces: PieceVocabulary):
         self.pieces = pieces
         self.known = Memo(pieces.best, _REMEMBERED)
+        self.lattices = Memo(pieces.edges, _REMEMBERED // 40)
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations: (score, ids as packed unsigned 32-bit integers)."""
@@ -54,27 +58,27 @@ class Segmenter:
         joined, borders, between, after = [[]], [0], [], 0
         for place in places:
             at = borders[-1]
-            joined += [[Edge(e.start + at, e.score, e.ids) for e in own] for own in self.pieces.edges(parts[place])[1:]]
+            joined += [[Edge(e.start + at, e.score, e.ids) for e in own] for own in self.lattices[parts[place]][1:]]
             borders.append(len(joined) - 1)
             between.append(b"".join(ids[after:place]))
             after = place + 1
         rest, last = total - sum(paths[i][0] for i in places), b"".join(ids[after:])
         for score, path in n_best(joined, n):
-            edges, at, text = iter(path), 0, []
+            edges, text = iter([*path, _END]), []
+            edge = next(edges)
             for fixed, border in zip(between, borders[1:]):
                 own = []
-                while at < border:
+                while edge.start < border:
+                    own += edge.ids
                     edge = next(edges)
-                    at += self._width(edge)
-                    own += edge
                 text += fixed, array("I", own).tobytes()
             if (whole := b"".join([*text, last])) != found[0][1]:
                 found.append((rest + score, whole))
         return found[:n]
 
-    def _width(self, ids: tuple[int, ...]) -> int:
-        """Characters that an edge covers."""
-        return len(b"".join(self.pieces.texts[i] for i in ids).decode())
+    def spell(self, ids: bytes) -> str:
+        """The text of packed ids, without the space in front."""
+        return b"".join(map(self.pieces.texts.__getitem__, array("I", ids))).decode()[1:]
 
 
 @lru_cache(maxsize=1)
@@ -136,11 +140,20 @@ def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: st
     SHA-256 of the decoded text with ``exact``: whether it is the text itself.
     """
     model_file = tokenizer_file(MODEL, tokenizer_dir)
-    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    best = segment_texts(docs, model_file).select(
-        "doc_id", F.sha2("text", 256).alias("text_sha256"), F.col("segmentations")[0]["ids"].alias("ids"), F.col("segmentations.score").alias("scores")
-    )
-    decoded = best.withColumn("decoded_sha256", F.sha2(decode(F.col("ids"), model_file), 256))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "scores", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("exact")
-    )
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = segmenter(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), _ROWS):
+                rows = []
+                for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(at, _ROWS).columns)):
+                    paths = segments.segment(text or "", N_BEST)
+                    decoded, ids = segments.spell(paths[0][1]), np.frombuffer(paths[0][1], np.uint32)
+                    digest = hashlib.sha256(decoded.encode()).hexdigest()
+                    rows.append((doc_id, len(ids), ids, [score for score, _ in paths], digest, decoded == (text or "")))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    names = ["doc_id", "n_pieces", "ids", "scores", "decoded_sha256", "exact"]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float64()), pa.string(), pa.bool_()]
+    schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>, decoded_sha256 string, exact boolean"
+    return read_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(there_and_back, schema)
