@@ -87,14 +87,20 @@ def segmenter(model_file: str) -> Segmenter:
     return Segmenter(vocabulary(model_file))
 
 
+def _lists(sizes: list[int], values: pa.Array) -> pa.ListArray:
+    """Cut ``values`` into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
+
+
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    return _lists([len(ids) // 4 for ids in packed], pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def _column(texts: list[list[tuple[float, bytes]]]) -> pa.Array:
     """The segmentations of several texts as one Arrow column."""
     flat = [s for text in texts for s in text]
-    joined = pa.array(np.frombuffer(b"".join(ids for _, ids in flat), np.int32))
-    ends = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-    ids = pa.ListArray.from_arrays(ends([len(ids) // 4 for _, ids in flat]), joined)
-    paths = pa.StructArray.from_arrays([pa.array([score for score, _ in flat], pa.float64()), ids], ["score", "ids"])
-    return pa.ListArray.from_arrays(ends([len(text) for text in texts]), paths)
+    paths = pa.StructArray.from_arrays([pa.array([score for score, _ in flat], pa.float64()), _id_lists([ids for _, ids in flat])], ["score", "ids"])
+    return _lists([len(text) for text in texts], paths)
 
 
 def segment_texts(docs: DataFrame, model_file: str, text_col: str = "text", n: int = N_BEST, name: str = "segmentations") -> DataFrame:
@@ -145,15 +151,21 @@ def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: st
         segments = segmenter(model_file)
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
-                rows = []
-                for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(at, _ROWS).columns)):
-                    paths = segments.segment(text or "", N_BEST)
-                    decoded, ids = segments.spell(paths[0][1]), np.frombuffer(paths[0][1], np.uint32)
-                    digest = hashlib.sha256(decoded.encode()).hexdigest()
-                    rows.append((doc_id, len(ids), ids, [score for score, _ in paths], digest, decoded == (text or "")))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(at, _ROWS).columns)
+                paths = [segments.segment(text or "", N_BEST) for text in texts]
+                best = [found[0][1] for found in paths]
+                decoded = [segments.spell(ids) for ids in best]
+                scores = pa.array([score for found in paths for score, _ in found], pa.float64())
+                columns = [
+                    pa.array(doc_ids, pa.int64()),
+                    pa.array([len(ids) // 4 for ids in best], pa.int64()),
+                    _id_lists(best),
+                    _lists([len(found) for found in paths], scores),
+                    pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded], pa.string()),
+                    pa.array([back == (text or "") for back, text in zip(decoded, texts)], pa.bool_()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "n_pieces", "ids", "scores", "decoded_sha256", "exact"]
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float64()), pa.string(), pa.bool_()]
     schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>, decoded_sha256 string, exact boolean"
     return read_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(there_and_back, schema)
