@@ -130,6 +130,7 @@ def parse_front_matter(current: DataFrame) -> DataFrame:
             (l.rlike(_ITEM) & ~l.rlike(_FIELD)).alias("item"),
             F.regexp_extract(l, _ITEM, 1).alias("iv"),
             l.alias("line"),
+            F.when(l.rlike(_FIELD), trim_ws(F.regexp_extract(l, _FIELD, 2))).alias("raw"),
         ),
     )
     step3 = step2.withColumn("_entries", entries)
@@ -158,7 +159,7 @@ def parse_front_matter(current: DataFrame) -> DataFrame:
             "redirect_from": F.transform(F.filter(b, lambda x: x["k"] == "redirect_from"), lambda x: x["item"]),
             "has_tab_line": F.exists("fm_lines", lambda l: l.startswith("\t")),
             "has_open_quote": F.exists(
-                e, lambda x: x["k"].isNotNull() & x["v"].startswith('"') & ((F.length(x["v"]) == 1) | ~x["v"].endswith('"'))
+                e, lambda x: x["k"].isNotNull() & x["raw"].startswith('"') & ((F.length(x["raw"]) == 1) | ~x["raw"].endswith('"'))
             ),
         }
     )

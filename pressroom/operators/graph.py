@@ -77,6 +77,8 @@ def pagerank(
         if state.agg(F.max("delta")).first()[0] <= tol:
             break
         state = state.drop("delta")
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} rounds")
     return state.select("file_id", "rank")
 
 
@@ -116,6 +118,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, members: DataFrame,
         labels = updated.select("file_id", "label")
         if not updated.where("moved").limit(1).count():
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

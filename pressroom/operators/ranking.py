@@ -7,7 +7,9 @@ task.  These helpers give the same numbers while spreading the work:
 * :func:`rank_within` range-partitions on (group, order) so a hot group is
   split across many tasks, numbers rows inside each sorted partition with
   ``monotonically_increasing_id`` and adds the count of the group's rows in
-  earlier partitions (a small per-partition summary table).
+  earlier partitions (a small per-partition summary table).  The numbered rows
+  are stored first: a second evaluation could draw other range boundaries, and
+  the summary would then belong to other partitions.
 * :func:`top_k` pre-selects k rows per (group, salt) before the final
   per-group selection, so no task ever sorts more than k x salts rows of
   one group.
@@ -20,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -50,6 +54,7 @@ def rank_within(
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_mid")
     )
+    s = stored(s, "ranking")
     # One row per (partition, group): how many rows and where the group starts.
     summary = s.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy("_pid").rowsBetween(

@@ -9,6 +9,7 @@ from pressroom.functions.paths import extension, folder_of
 from pressroom.operators.links import link_rows
 from pressroom.operators.ranking import top_k
 from pressroom.plans import config
+from pressroom.session import stored
 from pressroom.sources import SiteTables
 
 # Media types inferred from a (lower-cased) file extension.
@@ -85,11 +86,6 @@ def manifest(assets: DataFrame, exclude: list[str]) -> DataFrame:
     )
 
 
-def write_manifest(df: DataFrame, path: str) -> None:
-    """Store the manifest table; overwriting makes reruns write the same table."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def usage_by_type(assets: DataFrame) -> DataFrame:
     return (
         assets.withColumn("folder", folder_of("path"))
@@ -179,9 +175,10 @@ def unused(assets: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def asset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the manifest as a table of its own and return the stored table."""
     t = SiteTables(spark, base_dir)
     exclude = config.list_setting(config.base_values(t.site_settings), "exclude")
-    return manifest(t.asset_files, exclude)
+    return stored(manifest(t.asset_files, exclude), "asset_manifest")
 
 
 def asset_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pressroom.operators.current import CURRENT_FILES_SQL
 from pressroom.operators.front_matter import FRONT_MATTER_COLUMNS
 from pressroom.operators.ranking import rank_within
 from pressroom.plans import config
+from pressroom.session import stored
 from pressroom.sources import SiteTables
 
 WORDS_PER_MINUTE = 200
@@ -86,10 +87,6 @@ def publishable(parsed: DataFrame, quarantined: DataFrame) -> DataFrame:
     return published(parsed).join(quarantined.select("file_id").distinct(), "file_id", "left_anti")
 
 
-def write_quarantine(quarantined: DataFrame, path: str) -> None:
-    quarantined.write.mode("overwrite").parquet(path)
-
-
 def with_defaults(parsed: DataFrame, defaults: list[tuple[int, str | None, str, str | None]]) -> DataFrame:
     """Fill layout and author from scoped config defaults where a file lacks them.
 
@@ -181,7 +178,7 @@ def length_percentiles(parsed: DataFrame, pcts: tuple[int, ...] = (50, 90, 99),
 def distinct_words(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct words per top folder with HyperLogLog++ (relative sd ``rsd``)."""
     return (
-        parsed.select(top_folder("dir").alias("top_dir"), F.explode(words("body")).alias("w"))
+        parsed.select(top_folder("dir").alias("top_dir"), F.explode_outer(words("body")).alias("w"))
         .groupBy("top_dir")
         .agg(F.approx_count_distinct("w", rsd).cast("bigint").alias("n_words_distinct"))
     )
@@ -288,7 +285,8 @@ def date_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine(SiteTables(spark, base_dir).parsed)
+    """Store the quarantined files with their reasons as a table of its own and return it."""
+    return stored(quarantine(SiteTables(spark, base_dir).parsed), "quarantine")
 
 
 def apply_front_matter_defaults(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,10 +38,8 @@ def ingest(source_files: DataFrame) -> DataFrame:
 
 
 def write_current_table(current: DataFrame, path: str) -> None:
-    """Store the current-files table.  Output is a function of the input rows
-    only, and ``overwrite`` replaces the previous run, so reruns write the
-    same table."""
-    current.repartition("file_id").sortWithinPartitions("file_id").write.mode("overwrite").parquet(path)
+    """Store the current-files table in a new folder.  The rows depend on the input alone."""
+    current.repartition("file_id").sortWithinPartitions("file_id").write.parquet(path)
 
 
 # Plain SQL statements of two scan reports over a view named source_files (DuckDB dialect).

@@ -12,6 +12,7 @@ from pressroom.plans import config
 from pressroom.plans.assets import manifest
 from pressroom.plans.content import publishable, quarantine, with_defaults
 from pressroom.plans.posts import paginate, post_date
+from pressroom.session import stored
 from pressroom.sources import SiteTables
 
 POSTS = "posts"
@@ -219,11 +220,6 @@ def render(tables: SiteTables) -> DataFrame:
     return pages.unionByName(paginators).unionByName(assets)
 
 
-def write_site(rendered: DataFrame, path: str) -> None:
-    """Store the build output, partitioned by kind (pages, paginators, assets)."""
-    rendered.write.mode("overwrite").partitionBy("kind").parquet(path)
-
-
 # ---- jobs ----------------------------------------------------------------------------
 
 
@@ -251,4 +247,5 @@ def sitemap_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return render(SiteTables(spark, base_dir))
+    """Store the whole build output as one table and return it."""
+    return stored(render(SiteTables(spark, base_dir)), "site")

@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pressroom.operators.current import SOURCE_COLUMNS, latest_per_file
 from pressroom.operators.versioned import VersionedTable
-from pressroom.session import run_folder
-from pressroom.sources.tables import SOURCE_FILES
+from pressroom.session import input_folder
+from pressroom.sources.tables import SOURCE_FILES, table_path
 
 __all__ = ["SOURCE_FILES", "VersionedTable"]
 
@@ -35,10 +35,12 @@ STREAM_COLUMNS = ["file_id", "path", "raw_text", "byte_size", "modified_at", "sc
 
 
 def scan_stream(
-    spark: SparkSession, folder: str, glob: str = DEFAULT_GLOB, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, glob: str | None = DEFAULT_GLOB, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Scan files landing in ``folder`` (names matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(SOURCE_FILES).option("pathGlobFilter", glob)
+    """Scan files landing in ``folder`` (names matching ``glob``, if given) as a stream."""
+    reader = spark.readStream.schema(SOURCE_FILES)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -104,17 +106,22 @@ def batch_hourly_report(source_files: DataFrame) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------
 
 
+def _table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scan table as a stream, whether it is one file or a folder of files."""
+    return scan_stream(spark, f"{base_dir.rstrip('/')}/source_files.[p]arquet", glob=None)
+
+
 def stream_scan_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the scan table of ``base_dir`` into a fresh current-files table and return it."""
-    run = run_folder(spark, "stream_scan_ingest")
-    q = ingest_stream(scan_stream(spark, base_dir, "source_files.parquet"), f"{run}/table", f"{run}/checkpoint")
+    """Stream the scan table of ``base_dir`` into a current-files table and return it; a rerun resumes."""
+    run = input_folder(spark, "stream_scan_ingest", table_path(base_dir, "source_files"))
+    q = ingest_stream(_table_stream(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
     return VersionedTable(spark, f"{run}/table").read().select(*STREAM_COLUMNS)
 
 
 def streaming_scan_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the scan table of ``base_dir`` through the hourly counter and return the report."""
-    run = run_folder(spark, "streaming_scan_rate")
-    q = scan_rate_stream(scan_stream(spark, base_dir, "source_files.parquet"), f"{run}/log", f"{run}/checkpoint")
+    run = input_folder(spark, "streaming_scan_rate", table_path(base_dir, "source_files"))
+    q = scan_rate_stream(_table_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint")
     q.awaitTermination()
     return hourly_report(spark.read.parquet(f"{run}/log"))
