@@ -109,10 +109,13 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     * ``text_language``, the one that the text alone suggests;
     * ``accepted``: whether the text is in one of the model's languages.  It is not if it
       has no letters, or if random trigrams would explain it better than any language.
+
+    A model that was fitted without labelled texts can't tell: all four are then null.
     """
-    names = model.languages
+    names, others = model.languages, [c for c in rows.columns if c != "text"]
     if not names:
-        raise ValueError("the model knows no language")
+        nothing = {"language": "string", "confidence": "double", "text_language": "string", "accepted": "boolean"}
+        return rows.select(*others, *[F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
     shares = [f"p{i}" for i in range(len(names))]
 
     @F.pandas_udf("logs array<double>, known boolean")
@@ -125,7 +128,6 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
             logs = (logs - logs.max(1, keepdims=True)) / 3
             yield pd.DataFrame({"logs": list(logs), "known": known})
 
-    others = [c for c in rows.columns if c != "text"]
     scored = rows.select(*others, score(F.col("text")).alias("_s"))
     scored = stored(scored.select(*others, F.col("_s.logs").alias("_logs"), F.col("_s.known").alias("accepted")), "language")
 
