@@ -77,3 +77,13 @@ def post_time(value: str | Column) -> Column:
     time and an offset, else its leading date at 00:00 UTC."""
     v = col(value)
     return F.coalesce(offset_instant(v), midnight_utc(date_prefix(v)))
+
+
+def utc_text(instant: str | Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS[.ffffff]`` of an instant in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(col(instant))
+    in_day = F.pmod(micros, F.lit(86_400_000_000))
+    days = ((micros - in_day) / 86_400_000_000).cast("int")
+    seconds = (in_day.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return (epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)).cast("string")

@@ -52,6 +52,11 @@ def fold_tag(c: str | Column) -> Column:
     return F.lower(collapse_ws(c))
 
 
+def fold_term(c: str | Column) -> Column:
+    """A tag or category as listings compare it: trimmed and lower case, inner spaces kept."""
+    return F.lower(trim_ws(c))
+
+
 def words(c: str | Column) -> Column:
     """Array of the lower-cased words of a text, in order."""
     return F.transform(F.regexp_extract_all(col(c), F.lit(WORD_PATTERN), 0), lambda w: F.lower(w))

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from pressroom.functions.text import is_blank, strip_bom, trim_ws
 
 # Closed front matter block at the start of the text, closing line included.
-_BLOCK = r"(?s)\A---\r*\n.*?(?<=\n)---\r*(?:\n|\z)"
+# Group 1 is the first line, group 2 the lines between.
+CLOSED_BLOCK = r"(?s)\A(---\r*\n)(.*?)(?<=\n)---\r*(?:\n|\z)"
 _FIRST_LINE = r"\A---\r*(?:\n|\z)"
 # A top-level field line: group 1 the name, group 2 the raw value.
-_FIELD = r"^([A-Za-z_][A-Za-z0-9_.-]*):(?:[ \t](.*))?$"
+FIELD_LINE = r"^([A-Za-z_][A-Za-z0-9_.-]*):(?:[ \t](.*))?$"
 # A block-list item line: group 1 the raw item.
 _ITEM = r"^[ \t]*-(?:[ \t]+(.*))?$"
 
@@ -102,7 +103,7 @@ def parse_front_matter(current: DataFrame) -> DataFrame:
     ``body``.
     """
     text = strip_bom(F.col("raw_text"))
-    step1 = current.withColumn("_text", text).withColumn("_block", F.regexp_extract("_text", _BLOCK, 0))
+    step1 = current.withColumn("_text", text).withColumn("_block", F.regexp_extract("_text", CLOSED_BLOCK, 0))
     step2 = step1.withColumns(
         {
             "status": F.when(F.col("_block") != "", "ok").when(F.col("_text").rlike(_FIRST_LINE), "unclosed").otherwise("none"),
@@ -125,12 +126,12 @@ def parse_front_matter(current: DataFrame) -> DataFrame:
     entries = F.transform(
         "fm_lines",
         lambda l: F.struct(
-            F.when(l.rlike(_FIELD), F.regexp_extract(l, _FIELD, 1)).alias("k"),
-            F.when(l.rlike(_FIELD), unquote(trim_ws(F.regexp_extract(l, _FIELD, 2)))).alias("v"),
-            (l.rlike(_ITEM) & ~l.rlike(_FIELD)).alias("item"),
+            F.when(l.rlike(FIELD_LINE), F.regexp_extract(l, FIELD_LINE, 1)).alias("k"),
+            F.when(l.rlike(FIELD_LINE), unquote(trim_ws(F.regexp_extract(l, FIELD_LINE, 2)))).alias("v"),
+            (l.rlike(_ITEM) & ~l.rlike(FIELD_LINE)).alias("item"),
             F.regexp_extract(l, _ITEM, 1).alias("iv"),
             l.alias("line"),
-            F.when(l.rlike(_FIELD), trim_ws(F.regexp_extract(l, _FIELD, 2))).alias("raw"),
+            F.when(l.rlike(FIELD_LINE), trim_ws(F.regexp_extract(l, FIELD_LINE, 2))).alias("raw"),
         ),
     )
     step3 = step2.withColumn("_entries", entries)

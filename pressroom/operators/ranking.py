@@ -92,3 +92,13 @@ def top_k(
         .where(F.col(name) <= k)
         .withColumn(name, F.col(name).cast("int"))
     )
+
+
+def join_spread(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join ``many`` rows to the ``one`` row of their key, with each key's rows spread over ``salts`` tasks.
+
+    For small ``one`` rows and keys that may hold a large share of ``many``.
+    """
+    spread = many.withColumn("_salt", F.pmod(F.xxhash64(*[c for c, t in many.dtypes if not t.startswith("map")]), F.lit(salts)))
+    copies = one.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(salts)])))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -212,9 +212,9 @@ WITH cur AS ({CURRENT_FILES_SQL}),
          SELECT string_split(dir, '/') AS parts, strlen(raw_text) AS b,
                 unnest(generate_series(1, len(string_split(dir, '/')))) AS i
          FROM cur
-         WHERE dir <> ''
      )
-SELECT array_to_string(parts[1:i], '/') AS folder, i::INTEGER AS depth, count(*)::BIGINT AS n_files,
+SELECT array_to_string(parts[1:i], '/') AS folder, (CASE WHEN parts[1:i] = [''] THEN 0 ELSE i END)::INTEGER AS depth,
+       count(*)::BIGINT AS n_files,
        sum(b)::BIGINT AS total_bytes, (count(*) FILTER (WHERE i = len(parts)))::BIGINT AS n_direct
 FROM p
 GROUP BY 1, 2
@@ -222,16 +222,17 @@ GROUP BY 1, 2
 
 
 def folder_rollup(current: DataFrame) -> DataFrame:
+    """Files and bytes in and below each folder.  Files in the site's root count under the
+    folder ``''`` of depth 0, which holds those files only."""
     parts = F.split("dir", "/")
     prefixes = F.transform(
         parts, lambda _, i: F.struct(F.array_join(F.slice(parts, 1, i + 1), "/").alias("folder"), (i + 1).alias("depth"))
     )
     return (
-        current.where(F.col("dir") != "")
-        .select(F.size(parts).alias("own"), utf8_length("raw_text").alias("b"), F.explode(prefixes).alias("p"))
+        current.select(F.size(parts).alias("own"), utf8_length("raw_text").alias("b"), F.explode(prefixes).alias("p"))
         .groupBy(F.col("p.folder").alias("folder"))
         .agg(
-            F.first("p.depth").cast("int").alias("depth"),
+            F.first(F.when(F.col("p.folder") == "", 0).otherwise(F.col("p.depth"))).cast("int").alias("depth"),
             F.count(F.lit(1)).alias("n_files"),
             F.sum("b").cast("bigint").alias("total_bytes"),
             F.count_if(F.col("p.depth") == F.col("own")).alias("n_direct"),

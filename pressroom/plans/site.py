@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions.paths import last_segment
-from pressroom.functions.text import fold_tag, trim_ws
+from pressroom.functions.text import trim_ws
 from pressroom.operators.front_matter import published as published_of
 from pressroom.plans import config
 from pressroom.plans.assets import manifest
 from pressroom.plans.content import publishable, quarantine, with_defaults
-from pressroom.plans.posts import paginate, post_date
+from pressroom.plans.posts import file_slug, fill_pattern, paginate, post_path
 from pressroom.session import stored
 from pressroom.sources import SiteTables
 
@@ -54,13 +54,6 @@ def summary(source_files: DataFrame, parsed: DataFrame, assets: DataFrame) -> Da
     )
 
 
-def _fill(pattern: Column, tokens: dict[str, Column]) -> Column:
-    out = pattern
-    for token, value in tokens.items():
-        out = F.replace(out, F.lit(token), F.coalesce(value, F.lit("")))
-    return out
-
-
 def output_urls(published: DataFrame, values: dict[str, str | None]) -> DataFrame:
     """Output URL of every rendered published file.
 
@@ -72,20 +65,8 @@ def output_urls(published: DataFrame, values: dict[str, str | None]) -> DataFram
     colls = config.collections(values)
     members = membership(published, colls)
     stem = F.regexp_replace(last_segment("path"), r"\.[^.]*$", "")
-    d = post_date()
-    slug = F.regexp_replace(stem, r"^\d{4}-\d{2}-\d{2}-", "")
-    cats = F.array_join(F.filter(F.transform("categories", fold_tag), lambda c: c != ""), "/")
-    post_pattern = F.lit(values.get("permalink") or "/:categories/:year/:month/:day/:title/")
-    post_url = _fill(
-        post_pattern,
-        {
-            ":categories": cats,
-            ":year": F.date_format(d, "yyyy"),
-            ":month": F.date_format(d, "MM"),
-            ":day": F.date_format(d, "dd"),
-            ":title": slug,
-        },
-    )
+    slug = file_slug()
+    post_url = post_path(values.get("permalink"))
     page_path = F.regexp_replace(F.col("path"), r"\.[^./]*$", "")
     page_url = F.when(stem == "index", F.concat(F.lit("/"), F.col("dir"), F.lit("/"))).otherwise(
         F.concat(F.lit("/"), page_path, F.lit(".html"))
@@ -98,7 +79,7 @@ def output_urls(published: DataFrame, values: dict[str, str | None]) -> DataFram
         rel = F.regexp_replace(page_path, "^_" + coll + "/", "")
         coll_url = F.when(
             F.col("collection") == coll,
-            _fill(F.lit(pattern), {":path": rel, ":name": stem, ":collection": F.lit(coll), ":title": slug}),
+            fill_pattern(F.lit(pattern), {":path": rel, ":name": stem, ":collection": F.lit(coll), ":title": slug}),
         ).otherwise(coll_url)
     own = trim_ws("permalink")
     has_own = own.isNotNull() & (own != "")

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions.dates import date_prefix
-from pressroom.functions.text import fold_tag, trim_ws
-from pressroom.operators.ranking import rank_within, top_k
+from pressroom.functions.text import fold_tag, fold_term, trim_ws
+from pressroom.operators.ranking import join_spread, rank_within, top_k
 from pressroom.sources import SiteTables
 
 
-def folded_terms(published: DataFrame, field: str = "tags") -> DataFrame:
-    """Distinct (file_id, term) pairs of folded, non-empty tags or categories."""
-    return (
-        published.select("file_id", F.explode(F.array_distinct(F.transform(field, fold_tag))).alias("term"))
-        .where(F.col("term") != "")
-    )
+def listed_terms(published: DataFrame, field: str, fold: Callable[[Column], Column], *keep: str | Column) -> DataFrame:
+    """One row per file and distinct non-empty folded ``term`` of list ``field``, with the ``keep`` columns."""
+    terms = F.array_distinct(F.transform(field, fold))
+    return published.select("file_id", F.explode(terms).alias("term"), *keep).where(F.col("term") != "")
 
 
 def tag_pages(published: DataFrame) -> DataFrame:
-    return folded_terms(published).join(published.select("file_id", "path"), "file_id").select(
-        F.col("term").alias("tag"), "file_id", "path"
-    )
+    return listed_terms(published, "tags", fold_tag, "path").select(F.col("term").alias("tag"), "file_id", "path")
 
 
 def tag_cloud(published: DataFrame) -> DataFrame:
@@ -37,9 +35,9 @@ def tag_cloud(published: DataFrame) -> DataFrame:
 
 
 def category_pages(published: DataFrame) -> DataFrame:
-    rows = folded_terms(published, "categories").join(
-        published.select("file_id", date_prefix("date").alias("post_date")), "file_id"
-    ).withColumnRenamed("term", "category")
+    rows = listed_terms(published, "categories", fold_term, date_prefix("date").alias("post_date")).withColumnRenamed(
+        "term", "category"
+    )
     ranked = rank_within(rows, ["category"], [F.col("post_date").desc_nulls_last(), F.col("file_id").asc()])
     return ranked.select("category", "file_id", "post_date", F.col("rank").cast("int"))
 
@@ -51,7 +49,7 @@ def cooccurrence(published: DataFrame, min_files: int = 2) -> DataFrame:
     """
     per_file = published.select(
         "file_id",
-        F.array_sort(F.array_distinct(F.filter(F.transform("tags", fold_tag), lambda x: x != ""))).alias("ts"),
+        F.array_sort(F.array_distinct(F.filter(F.transform("tags", fold_term), lambda x: x != ""))).alias("ts"),
     ).where(F.size("ts") > 0)
     # N is one number; it is computed first and enters the plan as a literal.
     n_total = per_file.count()
@@ -85,20 +83,34 @@ def cooccurrence(published: DataFrame, min_files: int = 2) -> DataFrame:
     )
 
 
+def _subsets(items: Column) -> Column:
+    """All non-empty subsets of an array, each in the array's order."""
+    start = F.array(F.array().cast("array<string>"))
+    grown = F.aggregate(items, start, lambda acc, x: F.concat(acc, F.transform(acc, lambda s: F.concat(s, F.array(x)))))
+    return F.filter(grown, lambda s: F.size(s) > 0)
+
+
 def related_by_tags(published: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` other posts by number of shared folded tags, ties by file_id.
 
-    Candidate pairs come from a self-join of (tag, post) postings; shared
-    counts aggregate partially on the map side before the shuffle.
+    Posts are never paired through a common tag.  For every set of tags that some
+    post carries, only its ``k + 1`` smallest file ids are kept.  That is enough: a
+    post outside the list of the tags it shares with another is behind ``k`` posts
+    that share at least as many.  Rows double with each further tag on a post.
     """
-    posts = published.where(F.col("dir") == "_posts")
-    postings = folded_terms(posts)
-    other = postings.select(F.col("term"), F.col("file_id").alias("related_id"))
+    tags = F.array_sort(F.array_distinct(F.filter(F.transform("tags", fold_term), lambda t: t != "")))
+    carried = published.where(F.col("dir") == "_posts").select("file_id", F.explode(_subsets(tags)).alias("shared_tags"))
+    heads = (
+        top_k(carried, ["shared_tags"], [F.col("file_id").asc()], k + 1, salt_col=F.col("file_id"))
+        .groupBy("shared_tags")
+        .agg(F.collect_list("file_id").alias("heads"))
+    )
     shared = (
-        postings.join(other, "term")
+        join_spread(carried, heads, ["shared_tags"])
+        .select("file_id", F.size("shared_tags").alias("n"), F.explode("heads").alias("related_id"))
         .where(F.col("file_id") != F.col("related_id"))
         .groupBy("file_id", "related_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("shared"))
+        .agg(F.max("n").alias("shared"))
     )
     return top_k(
         shared, ["file_id"], [F.col("shared").desc(), F.col("related_id").asc()], k, salt_col=F.col("related_id")

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the four site input tables.
+"""Declared schemas and readers for the site's input tables.
 
 Reading with a declared schema (instead of inferring it) keeps every job's
 plan stable when new scan files land and lets the Parquet scan prune to the
@@ -58,11 +58,27 @@ ASSET_FILES = T.StructType(
     ]
 )
 
+ARCHIVE_POSTS = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("slug", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("author_handle", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("posted_at", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "site_settings": SITE_SETTINGS,
     "authors": AUTHORS,
     "source_files": SOURCE_FILES,
     "asset_files": ASSET_FILES,
+    "archive_posts": ARCHIVE_POSTS,
 }
 
 
