@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions import dates
+from pressroom.functions.markdown import FENCED_BLOCK
 from pressroom.functions.paths import top_folder
 from pressroom.functions.text import WORD_PATTERN, crlf_to_lf, is_blank, trim_ws, utf8_length, word_count, words
 from pressroom.operators.current import CURRENT_FILES_SQL
@@ -22,8 +23,6 @@ UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 8, 1, tzinfo=UTC)
 STALE_AFTER_DAYS = 3 * 365
 
-# A fenced code block: an opening ``` line up to the next ``` line, or to the end when unclosed.
-_FENCED_BLOCK = r"(?md)^```[^\n]*(?:\n(?s:.*?)^```[^\n]*|(?s:.*)\z)"
 _FENCE_LINE = r"(?md)^```"
 _HEADING = r"(?md)^#{1,6} [^\n]*"
 
@@ -136,7 +135,7 @@ def excerpt_of(parsed: DataFrame, separator: str | None) -> DataFrame:
 
 def headings(parsed: DataFrame) -> DataFrame:
     """Heading outline: ATX headings outside fenced code, in body order."""
-    outside_code = F.regexp_replace("body", _FENCED_BLOCK, "")
+    outside_code = F.regexp_replace("body", FENCED_BLOCK, "")
     lines = F.regexp_extract_all(outside_code, F.lit(_HEADING), 0)
     return (
         parsed.select("file_id", F.posexplode(lines).alias("pos", "line"))

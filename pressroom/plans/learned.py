@@ -8,41 +8,46 @@ parameters (features x labels or clusters), never by the number of files.
 * :func:`category_model` - multinomial naive Bayes over hashed body words.
 * :func:`tag_suggestions` - one logistic regression, pooled over all tags,
   that ranks candidate tags from body and tag statistics.
-* :func:`topics` - k-means in the same latent space, each topic named by the
-  terms that load most on its centre.
 * :func:`related_posts` - posts projected into a latent semantic space (the
-  leading principal components of their TF-IDF vectors); neighbours are found
-  with random-hyperplane hashing and ranked by exact cosine similarity.
+  leading singular vectors of their TF-IDF vectors); neighbours are found in
+  lists sorted by random-plane signatures and ranked by exact cosine similarity.
+* :func:`topics` - k-means in the same latent space, each topic named by the
+  words that set its files apart.
 """
 
 from __future__ import annotations
 
-import math
+import json
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, PCA, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.functions.text import fold_tag, trim_ws, words
-from pressroom.operators.ranking import top_k
+from pressroom.functions.text import fold_term, trim_ws, words
+from pressroom.operators.ranking import join_spread, rank_within, top_k
 from pressroom.plans.posts import posts_of
-from pressroom.session import checkpointed
+from pressroom.session import checkpointed, stored
 from pressroom.sources import SiteTables
 
 HASH_FEATURES = 1 << 16
 SUGGESTED_TAGS = 3
 TOPIC_TERMS = 8
-# The latent space is fitted on the driver from a vocabulary x vocabulary covariance,
-# at a cost cubic in the vocabulary, so it uses the most frequent words only.
-LSI_VOCABULARY = 640
+TOPICS = 20
+# Words are hashed to features, and each feature to a few places of a file's sketch.
+SKETCH_FEATURES = 1 << 20
+SKETCH_PLACES = 4
+SKETCH_SIZE = 256
 LSI_DIMENSIONS = 32
 RELATED_POSTS = 10
-LSH_TABLES = 6
-LSH_BUCKET_TARGET = 64
+# Candidates for related posts: sorted lists, their sort key's length, and neighbours taken in each.
+SORTED_LISTS = 8
+SIGNATURE_BITS = 24
+NEIGHBOURS = 12
 SEED = 17
 
 
@@ -94,7 +99,7 @@ def category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_tags(published: DataFrame) -> DataFrame:
     """Distinct (file_id, tag) pairs of folded, non-empty tags."""
     return (
-        published.select("file_id", F.explode(F.array_distinct(F.transform("tags", fold_tag))).alias("tag"))
+        published.select("file_id", F.explode(F.array_distinct(F.transform("tags", fold_term))).alias("tag"))
         .where(F.col("tag") != "")
         .distinct()
     )
@@ -122,7 +127,8 @@ def tag_suggestions(published: DataFrame, k: int = SUGGESTED_TAGS) -> DataFrame:
     labelled = file_tags(published)
     tagged_ids = labelled.select("file_id").distinct()
     train_tags = labelled.where(_is_training(F.col("file_id")))
-    freq = train_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_tag"))
+    # Stored, so that its size is known when bodies are filtered by it.
+    freq = stored(train_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_tag")), "tag-counts")
     # The k most common training tags: k values, read once and given to every file as literals.
     common = [r["tag"] for r in freq.orderBy(F.col("n_tag").desc(), F.col("tag").asc()).limit(k).collect()]
     if not common:
@@ -130,14 +136,14 @@ def tag_suggestions(published: DataFrame, k: int = SUGGESTED_TAGS) -> DataFrame:
     occurrences = (
         published.join(tagged_ids, "file_id", "left_semi")
         .select("file_id", F.explode(words("body")).alias("word"))
+        .join(freq.select(F.col("tag").alias("word")), "word", "left_semi")
         .groupBy("file_id", "word")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
     n_docs = F.lit(float(tagged_ids.count()))
     spread = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     in_body = (
-        occurrences.join(freq.select(F.col("tag").alias("word")), "word")
-        .join(spread, "word")
+        occurrences.join(spread, "word")
         .select("file_id", F.col("word").alias("tag"), "tf", "df")
     )
     fallback = tagged_ids.select("file_id", F.explode(F.array(*[F.lit(t) for t in common])).alias("tag"))
@@ -210,64 +216,77 @@ def tag_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- topic clusters -----------------------------------------------------------------
 
 
-def _tfidf(df: DataFrame, vocabulary: int, min_df: float) -> tuple[DataFrame, list[str]]:
-    """Unit-length TF-IDF vectors ``x`` over the ``vocabulary`` most widespread words."""
-    cv = CountVectorizer(inputCol="w", outputCol="tf", vocabSize=vocabulary, minDF=min_df).fit(df)
-    counted = cv.transform(df)
+def sketches(docs: DataFrame) -> DataFrame:
+    """Unit TF-IDF vectors ``x`` of ``docs`` (columns ``file_id``, word array ``w``), sketched in ``SKETCH_SIZE`` numbers each.
+
+    Every word counts.  Each one adds its weight, with a sign, to a few places that its
+    hash chooses, which keeps the vectors' inner products up to a small random error.
+    A weight is tf * (1 + idf), so a word that all files share still counts.
+    """
+    counted = HashingTF(inputCol="w", outputCol="tf", numFeatures=SKETCH_FEATURES).transform(docs)
     weighted = IDF(inputCol="tf", outputCol="tfidf").fit(counted).transform(counted)
-    return Normalizer(inputCol="tfidf", outputCol="x", p=2.0).transform(weighted), list(cv.vocabulary)
+    factors = np.random.default_rng(SEED).integers(1 << 63, size=(2, SKETCH_PLACES), dtype=np.uint64) | np.uint64(1)
+    size = SKETCH_SIZE
+
+    @F.pandas_udf("array<double>")
+    def sketch(words: pd.Series, weights: pd.Series) -> pd.Series:
+        row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        mixed = np.concatenate([*words, []]).astype(np.uint64)[:, None] * factors[0] + factors[1]
+        place = row[:, None] * size + (mixed >> np.uint64(40)).astype(np.int64) % size
+        sign = 1.0 - 2.0 * (mixed >> np.uint64(63)).astype(np.float64)
+        sums = np.bincount(place.ravel(), (sign * np.concatenate([*weights, []])[:, None]).ravel(), len(words) * size)
+        sums = sums.reshape(len(words), size)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        return pd.Series(list(sums / np.where(length > 0, length, 1.0)))
+
+    tf, tfidf = F.unwrap_udt("tf"), F.unwrap_udt("tfidf")
+    weights = F.zip_with(tf["values"], tfidf["values"], lambda a, b: a + b)
+    return weighted.select("file_id", sketch(tf["indices"], weights).alias("x"))
 
 
-def latent_space(docs: DataFrame, vocabulary: int = LSI_VOCABULARY, dims: int = LSI_DIMENSIONS):
-    """Unit vectors ``v`` of ``docs`` (columns ``file_id``, word array ``w``) in a latent semantic space.
+def _unit(v: Column) -> Column:
+    """``v`` scaled to length 1; a zero vector stays zero."""
+    length = F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+    return F.transform(v, lambda x: F.coalesce(F.try_divide(x, length), F.lit(0.0)))
 
-    TF-IDF vectors over the ``vocabulary`` most widespread words are
-    projected onto their ``dims`` leading principal components and scaled to
-    unit length.  Returns the vectors, the vocabulary and the term loadings
-    (vocabulary x dims), which are small and fixed by the parameters.
+
+def latent_space(docs: DataFrame, dims: int = LSI_DIMENSIONS) -> DataFrame:
+    """Unit vectors ``v`` of ``docs`` in a latent semantic space of ``dims`` dimensions.
+
+    The space is spanned by the leading singular vectors of the sketched TF-IDF vectors.
+    PCA finds them without moving the origin because it also sees each vector's negative.
+    Only a matrix of ``SKETCH_SIZE`` squared numbers reaches the driver.
     """
-    vectors, vocab = _tfidf(docs, vocabulary, 1.0)
-    dims = min(dims, len(vocab))
-    model = PCA(k=dims, inputCol="x", outputCol="z").fit(vectors)
-    z = vector_to_array("z")
-    norm = F.sqrt(F.aggregate(F.transform(z, lambda x: x * x), F.lit(0.0), lambda acc, x: acc + x))
-    unit = model.transform(vectors).select(
-        "file_id", F.transform(z, lambda x: F.try_divide(x, norm)).alias("v")
-    ).where(F.forall("v", lambda x: x.isNotNull()))
-    return unit, vocab, model.pc.toArray()
-
-
-def topics(published: DataFrame, k: int | None = None) -> DataFrame:
+    x = checkpointed(sketches(docs))
+    both = x.select("x").unionAll(x.select(F.transform("x", lambda value: -value)))
+    model = PCA(k=dims, inputCol="p", outputCol="z").fit(both.select(array_to_vector("x").alias("p")))
+    projected = model.transform(x.select("file_id", array_to_vector("x").alias("p")))
+    return projected.select("file_id", vector_to_array("z").alias("z")).select("file_id", _unit(F.col("z")).alias("v"))
+
+
+def topics(published: DataFrame, k: int = TOPICS) -> DataFrame:
     """Topic of every published file with a non-empty body, with the topic's top terms.
 
-    Files are clustered with k-means in the latent semantic space (where
-    distances reflect shared vocabulary rather than rare words), and each
-    topic is named by the terms that load most on its centre.  ``k``
-    defaults to about the square root of half the number of files (between
-    2 and 50).
+    Files are clustered with k-means in the latent semantic space into at most ``k``
+    topics.  A topic's terms are the words that many of its files hold and few others do.
     """
-    docs = checkpointed(published.select("file_id", words("body").alias("w")).where(F.size("w") > 0))
-    n = docs.count()
-    if n < 2:
-        return published.sparkSession.createDataFrame(
-            [], "file_id bigint, path string, topic int, topic_terms array<string>"
-        )
-    k = k or max(2, min(50, round(math.sqrt(n / 2))))
-    unit, vocab, loadings = latent_space(docs)
-    points = checkpointed(unit.withColumn("p", array_to_vector("v")))
-    model = KMeans(k=k, seed=SEED, featuresCol="p", predictionCol="topic", maxIter=30).fit(points)
-    names = []
-    for i, centre in enumerate(model.clusterCenters()):
-        weights = loadings @ centre
-        order = np.argsort(-weights, kind="stable")[:TOPIC_TERMS]
-        names.append((i, [vocab[j] for j in order if weights[j] > 0]))
-    terms = published.sparkSession.createDataFrame(names, "topic int, topic_terms array<string>")
-    assigned = model.transform(points).select("file_id", F.col("topic").cast("int"))
-    return (
-        assigned.join(F.broadcast(terms), "topic")
-        .join(published.select("file_id", "path"), "file_id")
-        .select("file_id", "path", "topic", "topic_terms")
-    )
+    docs = checkpointed(published.select("file_id", "path", words("body").alias("w")).where(F.size("w") > 0))
+    found = "file_id bigint, path string, topic int, topic_terms array<string>"
+    if docs.isEmpty():
+        return published.sparkSession.createDataFrame([], found)
+    points = checkpointed(latent_space(docs).select("file_id", array_to_vector("v").alias("p")))
+    # The block solver fails when there are fewer distinct points than topics.
+    model = KMeans(k=k, seed=SEED, featuresCol="p", predictionCol="topic", maxIter=30, solver="row").fit(points)
+    assigned = checkpointed(docs.join(model.transform(points).select("file_id", F.col("topic").cast("int")), "file_id"))
+    sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("n_topic"))
+    held = assigned.select("topic", F.explode(F.array_distinct("w")).alias("term")).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
+    spread = held.groupBy("term").agg(F.sum("n").alias("n_all"))
+    rarity = F.log((F.lit(float(docs.count())) + 1) / F.col("n_all"))
+    # One row per topic, at most k, so both small tables are safe to broadcast.
+    scored = held.join(spread, "term").join(F.broadcast(sizes), "topic").withColumn("score", F.col("n") / F.col("n_topic") * rarity)
+    top = top_k(scored, ["topic"], [F.col("score").desc(), F.col("term").asc()], TOPIC_TERMS, salt_col=F.xxhash64("term"))
+    terms = top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("topic_terms"))
+    return assigned.join(F.broadcast(terms), "topic").select("file_id", "path", "topic", "topic_terms")
 
 
 def topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,74 +296,61 @@ def topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- related posts in a latent semantic space -----------------------------------------
 
 
-def _dot(v: Column, plane: list[float]) -> Column:
-    return F.aggregate(
-        F.zip_with(v, F.array(*[F.lit(float(x)) for x in plane]), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
+def _dot(a: str | Column, b: str | Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def near_pairs(groups: DataFrame) -> DataFrame:
+    """Pairs ``g1``, ``g2`` of vectors ``v`` that are likely to point the same way, each in both orders.
+
+    In each of ``SORTED_LISTS`` lists, vectors are sorted by the sides of random
+    planes they lie on.  A vector is paired with the ``NEIGHBOURS`` next ones.
+    """
+    planes = np.random.default_rng(SEED).standard_normal((SORTED_LISTS, SIGNATURE_BITS, LSI_DIMENSIONS)).tolist()
+    planes = F.from_json(F.lit(json.dumps(planes)), "array<array<array<double>>>")
+    signatures = F.transform(
+        planes, lambda several: F.transform(several, lambda plane: (_dot(F.col("v"), plane) > 0).cast("int"))
+    )
+    listed = groups.select("g", F.posexplode(signatures).alias("list", "signature"))
+    placed = rank_within(listed, ["list"], [F.col("signature"), F.col("g")], name="place").select("list", "place", "g")
+    offsets = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(NEIGHBOURS).cast("bigint")))
+    ahead = placed.select("list", F.col("g").alias("g1"), "place", offsets.alias("step")).select(
+        "list", "g1", (F.col("place") + F.col("step")).alias("place")
     )
+    pairs = ahead.join(placed.withColumnRenamed("g", "g2"), ["list", "place"]).select("g1", "g2")
+    return pairs.unionAll(pairs.select("g2", "g1")).distinct()
 
 
 def related_posts(published: DataFrame, k: int = RELATED_POSTS) -> DataFrame:
-    """The ``k`` most similar other posts of each published post.
-
-    1. Post bodies become unit TF-IDF vectors, projected onto their leading
-       principal components and scaled back to unit length.
-    2. Posts with the same latent vector form one group, so copies are
-       handled once; each post relates to at most ``k + 1`` heads (lowest
-       ``file_id``) of its own and of each candidate group.
-    3. Candidate groups share a bucket of a random-hyperplane hash in at
-       least one of several tables.  The number of bits per table grows with
-       the number of groups so that a bucket holds about
-       ``LSH_BUCKET_TARGET`` groups; with few posts every pair is compared.
-    4. Candidates are ranked by exact cosine similarity.
+    """The ``k`` most similar other posts of each published post, by cosine in the latent space.
+
+    Posts with the same vector form one group, so copies are compared once.  A group
+    keeps a list of its ``k + 1`` nearest posts, from which each member takes its ``k``.
     """
-    spark = published.sparkSession
     docs = checkpointed(posts_of(published).select("file_id", words("body").alias("w")).where(F.size("w") > 0))
-    empty = spark.createDataFrame([], "file_id bigint, related_file_id bigint, similarity double, rank int")
-    if docs.count() < 2:
-        return empty
-    unit, _, loadings = latent_space(docs)
-    dims = loadings.shape[1]
-    unit = checkpointed(unit.withColumn("g", F.xxhash64(F.transform("v", lambda x: F.round(x, 6)))))
-    groups = unit.groupBy("g").agg(F.first("v").alias("v"))
-    n_groups = groups.count()
-    bits = max(0, math.ceil(math.log2(max(1.0, n_groups / LSH_BUCKET_TARGET))))
-    tables = LSH_TABLES if bits else 1
-    rng = np.random.default_rng(SEED)
-    planes = rng.standard_normal((tables, bits, dims)).tolist()
-    bucket_keys = [
-        sum((F.when(_dot(F.col("v"), planes[t][b]) > 0, F.lit(1 << b)).otherwise(F.lit(0)) for b in range(bits)), F.lit(0))
-        for t in range(tables)
-    ]
-    buckets = groups.select("g", F.posexplode(F.array(*[c.cast("bigint") for c in bucket_keys])).alias("table", "bucket"))
-    pairs = (
-        buckets.alias("l")
-        .join(buckets.alias("r"), ["table", "bucket"])
-        .where(F.col("l.g") < F.col("r.g"))
-        .select(F.col("l.g").alias("g1"), F.col("r.g").alias("g2"))
-        .distinct()
+    found = "file_id bigint, related_file_id bigint, similarity double, rank int"
+    if docs.isEmpty():
+        return published.sparkSession.createDataFrame([], found)
+    unit = checkpointed(latent_space(docs).withColumn("g", F.xxhash64(F.transform("v", lambda x: F.round(x, 6)))))
+    groups = checkpointed(unit.groupBy("g").agg(F.first("v").alias("v")))
+    near = (
+        near_pairs(groups)
+        .join(groups.select(F.col("g").alias("g1"), F.col("v").alias("v1")), "g1")
+        .join(groups.select(F.col("g").alias("g2"), F.col("v").alias("v2")), "g2")
+        .select("g1", "g2", F.round(F.least(_dot("v1", "v2"), F.lit(1.0)), 6).alias("similarity"))
+        .unionAll(groups.select("g", "g", F.lit(1.0)))
     )
-    left = groups.select(F.col("g").alias("g1"), F.col("v").alias("v1"))
-    right = groups.select(F.col("g").alias("g2"), F.col("v").alias("v2"))
-    dot = F.aggregate(F.zip_with("v1", "v2", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    sims = pairs.join(left, "g1").join(right, "g2").select("g1", "g2", dot.alias("similarity"))
-    edges = sims.unionByName(sims.select(F.col("g2").alias("g1"), F.col("g1").alias("g2"), "similarity")).unionByName(
-        groups.select(F.col("g").alias("g1"), F.col("g").alias("g2"), F.lit(1.0).alias("similarity"))
-    )
-    members = unit.select("g", "file_id")
-    heads = top_k(members, ["g"], [F.col("file_id").asc()], k + 1, salt_col=F.col("file_id")).select(
+    heads = top_k(unit.select("g", "file_id"), ["g"], [F.col("file_id").asc()], k + 1, salt_col=F.col("file_id")).select(
         F.col("g").alias("g2"), F.col("file_id").alias("related_file_id")
     )
-    linked = (
-        members.withColumnRenamed("g", "g1")
-        .join(edges, "g1")
-        .join(heads, "g2")
-        .where(F.col("file_id") != F.col("related_file_id"))
-        .select("file_id", "related_file_id", F.round(F.least(F.col("similarity"), F.lit(1.0)), 6).alias("similarity"))
-    )
-    ranked = top_k(
-        linked, ["file_id"], [F.col("similarity").desc(), F.col("related_file_id").asc()], k, salt_col=F.col("related_file_id")
+    order = [F.col("similarity").desc(), F.col("related_file_id").asc()]
+    nearest = top_k(near.join(heads, "g2"), ["g1"], order, k + 1, salt_col=F.col("related_file_id"))
+    lists = nearest.groupBy(F.col("g1").alias("g")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "related_file_id", "similarity"))).alias("near")
     )
-    return ranked.select("file_id", "related_file_id", "similarity", "rank")
+    others = F.slice(F.filter("near", lambda post: post["related_file_id"] != F.col("file_id")), 1, k)
+    ranked = join_spread(unit.select("g", "file_id"), lists, ["g"]).select("file_id", F.posexplode(others).alias("place", "post"))
+    return ranked.select("file_id", "post.related_file_id", "post.similarity", (F.col("place") + 1).alias("rank"))
 
 
 def related_posts_lsi(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.dates import date_prefix, post_time, utc_text
+from pressroom.functions.markdown import escape_markup
 from pressroom.functions.paths import last_segment
 from pressroom.functions.text import trim_ws
 from pressroom.operators.ranking import rank_within
@@ -85,25 +86,19 @@ def feed(published: DataFrame, size: int = FEED_SIZE, fields: Sequence[str] = ("
     return latest.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def escape_xml(c: Column) -> Column:
-    for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
-        c = F.replace(c, F.lit(char), F.lit(entity))
-    return c
-
-
 def feed_entries(published: DataFrame, permalink: str | None, site_url: str, site_title: str) -> DataFrame:
     """The feed's posts with their address and Atom entry."""
     latest = feed(published, fields=("title", "author", "permalink", "categories", "date", "path"))
     path = F.when(F.col("permalink") != "", F.col("permalink")).otherwise(post_path(permalink))
     author = trim_ws("author")
     addressed = latest.withColumn("url", F.concat(F.lit(site_url), F.regexp_replace(path, "/{2,}", "/")))
-    url = escape_xml(F.col("url"))
+    url = escape_markup(F.col("url"))
     entry = F.concat(
-        F.lit("<entry><title>"), escape_xml(F.coalesce("title", F.lit(""))),
+        F.lit("<entry><title>"), escape_markup(F.coalesce("title", F.lit(""))),
         F.lit('</title><link href="'), url,
         F.lit('"/><id>'), url,
         F.lit("</id><updated>"), _atom_time("post_time"),
-        F.lit("</updated><author><name>"), escape_xml(F.when(author != "", author).otherwise(F.lit(site_title))),
+        F.lit("</updated><author><name>"), escape_markup(F.when(author != "", author).otherwise(F.lit(site_title))),
         F.lit("</name></author></entry>"),
     )
     return addressed.select("file_id", "rank", "url", entry.alias("entry"), "post_time")
@@ -121,7 +116,7 @@ def write_feed(entries: DataFrame, folder: str, site_url: str, site_title: str)
     newest = F.coalesce(F.max("post_time"), F.timestamp_seconds(F.lit(0)))
     head = F.concat(
         F.lit('<?xml version="1.0" encoding="utf-8"?>\n<feed xmlns="http://www.w3.org/2005/Atom"><title>'),
-        escape_xml(F.lit(site_title)), F.lit("</title><id>"), escape_xml(F.lit(f"{site_url}/")),
+        escape_markup(F.lit(site_title)), F.lit("</title><id>"), escape_markup(F.lit(f"{site_url}/")),
         F.lit("</id><updated>"), _atom_time(newest), F.lit("</updated>"),
     )
     # The feed has at most a few dozen entries, so one aggregated row holds the document.

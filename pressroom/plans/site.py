@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressroom.functions.markdown import escape_markup, markdown_html
 from pressroom.functions.paths import last_segment
-from pressroom.functions.text import trim_ws
+from pressroom.functions.text import collapse_ws, trim_ws
 from pressroom.operators.front_matter import published as published_of
+from pressroom.operators.ranking import join_spread
 from pressroom.plans import config
 from pressroom.plans.assets import manifest
+from pressroom.plans.authors import handle_key
 from pressroom.plans.content import publishable, quarantine, with_defaults
 from pressroom.plans.posts import file_slug, fill_pattern, paginate, post_path
 from pressroom.session import stored
@@ -110,87 +113,71 @@ def sitemap(urls: DataFrame, current: DataFrame, site_url: str) -> DataFrame:
     )
 
 
-# Markdown to HTML for the constructs the content uses, as regex rewrites.
-_MARKDOWN_RULES = [
-    (r"(?ms)^```[^\n]*\n(.*?)^```[^\n]*$", "<pre><code>$1</code></pre>"),
-    (r"(?md)^###### (.*)$", "<h6>$1</h6>"),
-    (r"(?md)^##### (.*)$", "<h5>$1</h5>"),
-    (r"(?md)^#### (.*)$", "<h4>$1</h4>"),
-    (r"(?md)^### (.*)$", "<h3>$1</h3>"),
-    (r"(?md)^## (.*)$", "<h2>$1</h2>"),
-    (r"(?md)^# (.*)$", "<h1>$1</h1>"),
-    (r"!\[([^\]]*)\]\(([^)\s]*)\)", '<img alt="$1" src="$2">'),
-    (r"\[([^\]]*)\]\(([^)\s]*)\)", '<a href="$2">$1</a>'),
-    (r"(?md)^[ \t]*- (.*)$", "<li>$1</li>"),
-    (r"_([^_\n]+)_", "<em>$1</em>"),
-    (r"\n{2,}", "</p>\n<p>"),
-]
-
-
-def markdown_html(body: Column) -> Column:
-    html = F.regexp_replace(body, "\r\n", "\n")
-    for pattern, repl in _MARKDOWN_RULES:
-        html = F.regexp_replace(html, pattern, repl)
-    return F.concat(F.lit("<p>"), trim_ws(html), F.lit("</p>"))
-
-
-def page_html(title: Column, layout: Column, content: Column, site_title: str) -> Column:
+def page_html(title: Column, layout: Column, content: Column, site_title: str, author: Column | None = None) -> Column:
+    """A whole page.  Titles and names are escaped; a page without an author has no byline."""
+    byline = F.concat(F.lit('<p class="author">'), escape_markup(author), F.lit("</p>\n")) if author is not None else F.lit("")
     return F.concat(
-        F.lit("<!DOCTYPE html>\n<html><head><meta charset=\"utf-8\"><title>"),
-        F.coalesce(F.concat(title, F.lit(" | ")), F.lit("")),
-        F.lit(site_title),
+        F.lit('<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>'),
+        F.coalesce(F.concat(escape_markup(title), F.lit(" | ")), F.lit("")),
+        escape_markup(F.lit(site_title)),
         F.lit('</title></head>\n<body class="layout-'),
-        F.coalesce(F.lower(layout), F.lit("default")),
+        F.coalesce(escape_markup(F.lower(layout)), F.lit("default")),
         F.lit('">\n<main>\n'),
+        F.coalesce(byline, F.lit("")),
         content,
         F.lit("\n</main>\n</body></html>\n"),
     )
 
 
-def render(tables: SiteTables) -> DataFrame:
-    """Every output of a site build: rendered pages, paginator pages and copied assets."""
-    values = config.base_values(tables.site_settings)
+def author_names(authors: DataFrame) -> DataFrame:
+    """Display name of each author handle; the smallest author id decides shared handles."""
+    listed = authors.groupBy(handle_key("handle").alias("handle")).agg(F.min(F.struct("author_id", "display_name")).alias("a"))
+    return listed.select("handle", collapse_ws(F.col("a.display_name")).alias("author_name"))
+
+
+def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None]) -> DataFrame:
+    """Every output of a site build: rendered pages, paginator pages and copied assets.
+
+    Each URL has one output.  Of several files with the same URL the smallest file id is
+    rendered; a file comes before a paginator page, and both before an asset.
+    """
     site_title = values.get("title") or ""
-    parsed = tables.parsed
     good = publishable(parsed, quarantine(parsed))
-    urls = output_urls(good, values)
-    layouts = with_defaults(parsed, config.scoped_defaults(values)).select("file_id", "layout")
-    pages = (
-        good.join(urls.select("file_id", "url"), "file_id")
-        .join(layouts.withColumnRenamed("layout", "eff_layout"), "file_id")
-        .select(
-            "url",
-            F.lit("page").alias("kind"),
-            F.col("file_id").alias("source_id"),
-            F.col("eff_layout").alias("layout"),
-            page_html(F.col("title"), F.col("eff_layout"), markdown_html(F.col("body")), site_title).alias("html"),
-        )
-        .withColumn("bytes", F.octet_length("html").cast("bigint"))
+    urls = output_urls(good, values).groupBy("url").agg(F.min("file_id").alias("file_id"))
+    effective = with_defaults(parsed, config.scoped_defaults(values)).select(
+        "file_id", F.col("layout").alias("page_layout"), F.col("author").alias("page_author")
+    )
+    texts = good.select("file_id", "title", "body").join(urls, "file_id").join(effective, "file_id")
+    named = join_spread(texts.withColumn("handle", handle_key("page_author")), author_names(authors), ["handle"], "left")
+    html = page_html(
+        F.col("title"), F.col("page_layout"), markdown_html(F.col("body")), site_title, F.coalesce("author_name", "page_author")
+    )
+    pages = named.select(
+        "url", F.lit("page").alias("kind"), F.col("file_id").alias("source_id"), F.col("page_layout").alias("layout"), html.alias("html")
     )
-    size = config.int_setting(values, "paginate", 10)
     listing = (
-        paginate(good, size)
-        .join(urls.select("file_id", "url"), "file_id")
+        paginate(good, config.int_setting(values, "paginate", 10))
+        .join(urls, "file_id")
         .join(good.select("file_id", "title"), "file_id")
         .groupBy("page")
         .agg(F.array_sort(F.collect_list(F.struct("position", "url", "title"))).alias("items"))
     )
-    page_path = values.get("paginate_path") or "/page:num/"
-    items_html = F.array_join(
-        F.transform(
-            "items",
-            lambda i: F.concat(F.lit('<li><a href="'), i["url"], F.lit('">'), F.coalesce(i["title"], i["url"]), F.lit("</a></li>")),
+    items = F.transform(
+        "items",
+        lambda i: F.concat(
+            F.lit('<li><a href="'), escape_markup(i["url"]), F.lit('">'), escape_markup(F.coalesce(i["title"], i["url"])), F.lit("</a></li>")
         ),
-        "\n",
     )
+    page_path = F.replace(F.lit(values.get("paginate_path") or "/page:num/"), F.lit(":num"), F.col("page").cast("string"))
+    listed = F.concat(F.lit("<ul>\n"), F.array_join(items, "\n"), F.lit("\n</ul>"))
     paginators = listing.select(
-        F.when(F.col("page") == 1, F.lit("/")).otherwise(F.replace(F.lit(page_path), F.lit(":num"), F.col("page").cast("string"))).alias("url"),
+        F.when(F.col("page") == 1, F.lit("/")).otherwise(page_path).alias("url"),
         F.lit("paginator").alias("kind"),
         F.col("page").cast("bigint").alias("source_id"),
         F.lit("home").alias("layout"),
-        page_html(F.lit(None).cast("string"), F.lit("home"), F.concat(F.lit("<ul>\n"), items_html, F.lit("\n</ul>")), site_title).alias("html"),
-    ).withColumn("bytes", F.octet_length("html").cast("bigint"))
-    assets = manifest(tables.asset_files, config.list_setting(values, "exclude")).select(
+        page_html(F.lit(None).cast("string"), F.lit("home"), listed, site_title).alias("html"),
+    ).join(urls, "url", "left_anti")
+    assets = manifest(asset_files, config.list_setting(values, "exclude")).select(
         F.concat(F.lit("/"), F.col("path")).alias("url"),
         F.lit("asset").alias("kind"),
         F.col("asset_id").alias("source_id"),
@@ -198,7 +185,9 @@ def render(tables: SiteTables) -> DataFrame:
         F.lit(None).cast("string").alias("html"),
         F.col("byte_size").alias("bytes"),
     )
-    return pages.unionByName(paginators).unionByName(assets)
+    assets = assets.join(urls.select("url").unionByName(paginators.select("url")), "url", "left_anti")
+    rendered = pages.unionByName(paginators).withColumn("bytes", F.octet_length("html").cast("bigint"))
+    return rendered.unionByName(assets)
 
 
 # ---- jobs ----------------------------------------------------------------------------
@@ -229,4 +218,6 @@ def sitemap_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def render_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the whole build output as one table and return it."""
-    return stored(render(SiteTables(spark, base_dir)), "site")
+    t = SiteTables(spark, base_dir)
+    parsed = stored(t.parsed, "parsed-files")
+    return stored(render(parsed, t.authors, t.asset_files, config.base_values(t.site_settings)), "site")

@@ -49,7 +49,7 @@ def test_related_posts_match_brute_force(spark):
     got = learned.related_posts(published, k=5).collect()
 
     docs = published.where(F.col("dir") == "_posts").select("file_id", words("body").alias("w")).where(F.size("w") > 0)
-    unit, _, _ = learned.latent_space(docs)
+    unit = learned.latent_space(docs)
     vecs = {r["file_id"]: np.array(r["v"]) for r in unit.collect()}
     ids = sorted(vecs)
     expected = {}
@@ -69,6 +69,35 @@ def test_related_posts_match_brute_force(spark):
     assert by_file[1000][0][1:] == (2000, 1.0)
 
 
+def test_posts_of_rare_words_have_related_posts(spark):
+    rows = _rows(300, lambda i: i % 5, lambda i, f: [], lambda i, f: [], posts=True)
+    rare = " ".join(f"rare{i}" for i in range(30))
+    rows += [(3000 + i, f"_posts/r{i}.md", "_posts", "ok", False, [], [], f"{rare} only{i}") for i in range(2)]
+    found = learned.related_posts(_frame(spark, rows)).where("rank = 1").collect()
+    nearest = {r["file_id"]: r["related_file_id"] for r in found}
+    assert set(nearest) == {r[0] for r in rows}
+    assert nearest[3000] == 3001 and nearest[3001] == 3000
+
+
+def test_sorted_lists_find_most_nearest_vectors(spark):
+    rnd = np.random.default_rng(4)
+    centres = rnd.standard_normal((60, learned.LSI_DIMENSIONS))
+    vectors = centres[np.arange(3000) % 60] + 0.4 * rnd.standard_normal((3000, learned.LSI_DIMENSIONS))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    groups = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "g bigint, v array<double>")
+    near = learned.near_pairs(groups).toPandas()
+    found = set(zip(near["g1"], near["g2"]))
+    similarity = vectors @ vectors.T - 2 * np.eye(3000)
+    first = similarity.argmax(axis=1)
+    assert np.mean([(i, first[i]) in found for i in range(3000)]) > 0.9
+
+
+def test_a_single_file_gets_a_topic(spark):
+    rows = _rows(1, lambda i: 1, lambda i, f: [], lambda i, f: [])
+    found = learned.topics(_frame(spark, rows)).collect()
+    assert [r["file_id"] for r in found] == [1000] and len(found[0]["topic_terms"]) == learned.TOPIC_TERMS
+
+
 def test_tag_suggestion_learns_body_words(spark):
     # Topics drawn at random, so training, held-out and scored files all see every topic.
     topic = [random.Random(i).randrange(4) for i in range(160)]
