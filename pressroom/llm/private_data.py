@@ -1,17 +1,18 @@
 """Find personal data and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Each distinct value is a protected entity.  Terms near its mentions may reveal it
-even when it is masked, and the corpus tells how strongly: the pointwise mutual
+Each distinct value is a protected entity.  Other terms of the texts that mention it may
+reveal it even when it is masked, and the corpus tells how strongly: the pointwise mutual
 information of term and entity, as a share of the entity's own information, is
 
     1 - ln(n_term / n_both) / ln(n_documents / n_entity)
 
 where n_term counts all documents with the term, n_entity those that mention the
-entity, and n_both those that mention it near the term.  The share is 1 if the term
-occurs nowhere else, and 0 if it says nothing.  Terms above ``GENERALISE`` are
-replaced by a general label, terms above ``REMOVE`` are removed.  A term needs
-``SUPPORT`` different texts, since a single text proves no connection.
+entity, and n_both those that do both.  The share is 1 if the term occurs nowhere else,
+and 0 if it says nothing.  In all documents that mention the entity, terms above
+``GENERALISE`` are replaced by a general label, and terms above ``REMOVE`` are removed,
+wherever they stand.  A term is a run of at least four letters.  It needs ``SUPPORT``
+different texts, since a single text proves no connection.
 
 A null text counts as empty.  Positions are code points, with the end exclusive.
 Everything runs as built-in column functions.  Mentions and terms are rows of their
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from pressroom.llm.tables import read_table
 from pressroom.session import stored
 
-CONTEXT_CHARS = 80
 SUPPORT = 3
 GENERALISE = 0.8
 REMOVE = 0.95
@@ -42,8 +42,8 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, TERM]
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_SPACE = r"[\x20\x09-\x0D]"
-_NOT_LETTERS = r"[^\p{L}]+"
+_WORD = r"\p{L}++"
+_BETWEEN_WORDS = r"[^\p{L}]++"
 _MIN_LETTERS = 4
 
 
@@ -69,69 +69,70 @@ def _holds(kind: Column, value: Column) -> Column:
     )
 
 
-def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per mention: _id, kind, value, start, end, and the text before and after.
+def _matches(text: Column, pattern: str, values: Column, **more: Column) -> Column:
+    """The matches of a pattern: their number, ``value``, and ``gap``, the length of the text since the one before."""
+    zipped = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap"), *[c.alias(n) for n, c in more.items()])
+    return F.transform(zipped, lambda x, i: F.struct(
+        i.alias("number"), x["value"].alias("value"), F.length(x["gap"]).cast("long").alias("gap"), *[x[n].alias(n) for n in more]))
 
-    ``before`` and ``after`` reach to the next mention of the kind, but not farther
-    than ``CONTEXT_CHARS``.  ``_text`` is a hash of the whole text.
-    """
+
+def _placed(rows: DataFrame, *text: str) -> DataFrame:
+    """Matches with their ``start`` and ``end``; the columns ``text`` tell which ones share a text and a pattern."""
+    upto = Window.partitionBy(*text).orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.length("value")).over(upto)
+    return rows.where("value is not null").withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("number", "gap")
+
+
+def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per mention: _id, kind, value, start and end.  ``_text`` is a hash of the whole text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(
         F.col(id_col).alias("_id"), text.alias("_t"), *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_{k}") for k, p in PATTERNS.items()]
     ).where(" or ".join(f"size(_{k}) > 0" for k in PATTERNS))
 
-    def near(kind: str, pattern: str) -> Column:
-        gaps = F.when(F.size(f"_{kind}") > 0, F.split("_t", pattern, -1))
-        return F.transform(F.arrays_zip(F.col(f"_{kind}").alias("value"), gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next")), lambda x, i: F.struct(
-            F.lit(kind).alias("kind"),
-            i.alias("number"),
-            x["value"].alias("value"),
-            F.length(x["gap"]).cast("long").alias("gap"),
-            F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(x["next"], F.lit(CONTEXT_CHARS)).alias("after"),
-        ))
-
-    every = F.concat(*[F.coalesce(near(k, p), F.array()) for k, p in PATTERNS.items()])
-    rows = found.select("_id", F.xxhash64("_t").alias("_text"), F.inline(every)).where("value is not null")
-    upto = Window.partitionBy("_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.sum(F.col("gap") + F.length("value")).over(upto)
-    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(_holds(F.col("kind"), F.col("value"))).drop("number", "gap")
-
-
-def _terms(context: Column, at: Column) -> Column:
-    """The words of a context with their positions; ``at`` is where the context starts."""
-    words = F.split(context, _SPACE)
-    place = lambda i: at + F.aggregate(F.slice(words, 1, i), F.lit(0), lambda n, w: n + F.length(w) + 1)
-    letters = lambda w: F.regexp_extract(w, r"\p{L}+", 0)
-    spans = F.transform(words, lambda w, i: F.struct(
-        F.lower(letters(w)).alias("term"),
-        (place(i) + F.length(F.regexp_extract(w, r"^[^\p{L}]*", 0))).alias("t_start"),
-        F.length(letters(w)).alias("t_length"),
-    ))
-    return F.filter(spans, lambda s: s["t_length"] >= _MIN_LETTERS)
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Spans of terms near a mention that reveal its entity: _id, start, end, disclosure."""
-    # A context that was cut inside a word starts or ends with a space only by chance.
-    before = F.when(F.length("before") < CONTEXT_CHARS, F.col("before")).otherwise(F.regexp_replace("before", rf"^[^\x20\x09-\x0D]+", ""))
-    after = F.when(F.length("after") < CONTEXT_CHARS, F.col("after")).otherwise(F.regexp_replace("after", rf"[^\x20\x09-\x0D]+$", ""))
-    contexts = F.concat(_terms(before, F.col("start") - F.length(before)), _terms(after, F.col("end")))
-    near = found.select("_id", "_text", "kind", "value", F.inline(contexts))
-    both = near.groupBy("kind", "value", "term").agg(F.count_distinct("_id").alias("n_both"), F.count_distinct("_text").alias("texts")).where(F.col("texts") >= SUPPORT)
-    entities = found.groupBy("kind", "value").agg(F.count_distinct("_id").alias("n_entity"))
-    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _NOT_LETTERS))
-    spread = docs.select(F.explode(words).alias("term")).where(F.length("term") >= _MIN_LETTERS).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    def of(kind: str, pattern: str) -> Column:
+        matches = F.when(F.size(f"_{kind}") > 0, _matches(F.col("_t"), pattern, F.col(f"_{kind}")))
+        return F.transform(matches, lambda x: F.struct(F.lit(kind).alias("kind"), *[x[n].alias(n) for n in ("number", "value", "gap")]))
+
+    every = F.concat(*[F.coalesce(of(k, p), F.array()) for k, p in PATTERNS.items()])
+    rows = found.select("_id", F.xxhash64("_t").alias("_text"), F.inline(every))
+    return _placed(rows, "_id", "kind").where(_holds(F.col("kind"), F.col("value")))
+
+
+def _terms(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every term of ``docs`` with its place: _id, _text, term, start, end.  Those inside a mention are left out."""
+    text, words = F.col("_t"), lambda t: F.regexp_extract_all(t, F.lit(_WORD), F.lit(0))
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
+    # Lower case can be longer, so places are those of the words as written.
+    rows = texts.select("_id", F.xxhash64("_t").alias("_text"), F.inline(_matches(text, _WORD, words(text), term=words(F.lower(text)))))
+    placed = _placed(rows, "_id", "_text").select("_id", "_text", "term", "start", "end")
+    both = placed.unionByName(found.select("_id", "_text", F.lit(None).cast("string").alias("term"), "start", "end"))
+    begun = Window.partitionBy("_id", "_text").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    masked_to = F.coalesce(F.max(F.when(F.col("term").isNull(), F.col("end"))).over(begun), F.lit(0))
+    return both.withColumn("masked_to", masked_to).where("term is not null and end > masked_to").where(F.length("term") >= _MIN_LETTERS).drop("masked_to")
+
+
+def revealing_terms(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Spans of terms that reveal an entity which their document mentions: _id, start, end, disclosure."""
+    # No term can have more texts than its entity, so the others need no search.
+    counted = found.groupBy("kind", "value").agg(F.count_distinct("_id").alias("n_entity"), F.count_distinct("_text").alias("texts"))
+    entities = counted.where(F.col("texts") >= SUPPORT).drop("texts")
+    # Stored, so that its size is known when documents are filtered by it.
+    mentioned = stored(found.select("_id", "_text", "kind", "value").distinct().join(entities, ["kind", "value"]), "private-entities")
+    ids = mentioned.select("_id")
+    terms = _terms(docs.join(ids, docs[id_col] == ids["_id"], "left_semi"), found.join(ids, "_id", "left_semi"), id_col, text_col)
+    terms = stored(terms, "private-terms")
+
+    pairs = terms.select("_id", "_text", "term").distinct().join(mentioned, ["_id", "_text"])
+    both = pairs.groupBy("kind", "value", "n_entity", "term").agg(F.count_distinct("_id").alias("n_both"), F.count_distinct("_text").alias("texts"))
+    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _BETWEEN_WORDS))
+    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     total = docs.agg(F.count(F.lit(1)).alias("n_documents"))
-    # A term next to a mention can be part of a longer word elsewhere, hence at least n_both.
-    n_term = F.greatest("n_term", "n_both")
-    share = 1 - F.log(n_term / F.col("n_both")) / F.log((F.col("n_documents") + 1) / F.col("n_entity"))
-    scored = both.join(entities, ["kind", "value"]).join(spread, "term").join(F.broadcast(total)).withColumn("disclosure", share)
-    return (
-        near.join(scored.where(F.col("disclosure") >= GENERALISE).select("kind", "value", "term", "disclosure"), ["kind", "value", "term"])
-        .groupBy("_id", F.col("t_start").alias("start"), (F.col("t_start") + F.col("t_length")).alias("end"))
-        .agg(F.max("disclosure").alias("disclosure"))
-    )
+    share = 1 - F.log(F.col("n_term") / F.col("n_both")) / F.log((F.col("n_documents") + 1) / F.col("n_entity"))
+    scored = both.where(F.col("texts") >= SUPPORT).join(spread, "term").join(F.broadcast(total)).withColumn("disclosure", share)
+    revealing = scored.where(F.col("disclosure") >= GENERALISE).select("kind", "value", "term", "disclosure")
+    told = pairs.join(revealing, ["kind", "value", "term"]).groupBy("_id", "_text", "term").agg(F.max("disclosure").alias("disclosure"))
+    return terms.join(told, ["_id", "_text", "term"]).select("_id", "start", "end", "disclosure")
 
 
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,7 +143,7 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     found = stored(mentions(docs, id_col, text_col), "private-data")
     label = F.when(F.col("disclosure") >= REMOVE, "").otherwise("[TERM]")
-    terms = revealing_terms(docs, found, text_col).select("_id", F.lit(TERM).alias("kind"), "start", "end", label.alias("label"))
+    terms = revealing_terms(docs, found, id_col, text_col).select("_id", F.lit(TERM).alias("kind"), "start", "end", label.alias("label"))
     spans = found.select("_id", "kind", "start", "end", F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("label")).union(terms)
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     by_doc = spans.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct(number.alias("kind_no"), "start", "end", "kind", "label"))).alias("spans"))

@@ -92,6 +92,12 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert token_files.read_token_files(empty, f"{folder}-empty").count() == 0
 
 
+def test_signs_before_a_full_stop_or_comma_share_its_id():
+    encoder, tokenizer = token_files.TextEncoder(BYTE_BPE), Tokenizer.from_file(BYTE_BPE)
+    for text in ["a _word_. Next", "a _word_, next", "_.\n_", "a) b. c", "a (b). c"]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_scores_match_plain_counts_and_the_sum_over_all_paths(spark):
     texts = ["The cat in\tthe hat", "the hat", None, "", "unseen Wörd 漢", "the in in in", "the cat"] * 2
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int").repartition(3)
