@@ -11,7 +11,7 @@ where n_term counts all documents with the term, n_entity those that mention the
 entity, and n_both those that do both.  The share is 1 if the term occurs nowhere else,
 and 0 if it says nothing.  In all documents that mention the entity, terms above
 ``GENERALISE`` are replaced by a general label, and terms above ``REMOVE`` are removed,
-wherever they stand.  A term is a run of at least four letters.  It needs ``SUPPORT``
+wherever they stand.  A term is any run of letters or digits.  It needs ``SUPPORT``
 different texts, since a single text proves no connection.
 
 A null text counts as empty.  Positions are code points, with the end exclusive.
@@ -42,9 +42,9 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, TERM]
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_WORD = r"\p{L}++"
-_BETWEEN_WORDS = r"[^\p{L}]++"
-_MIN_LETTERS = 4
+# Accents that are characters of their own belong to their letters.
+_WORD = r"[\p{L}\p{M}\p{N}]++"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]++"
 
 
 def _digits(value: Column) -> Column:
@@ -109,7 +109,7 @@ def _terms(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> Dat
     both = placed.unionByName(found.select("_id", "_text", F.lit(None).cast("string").alias("term"), "start", "end"))
     begun = Window.partitionBy("_id", "_text").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     masked_to = F.coalesce(F.max(F.when(F.col("term").isNull(), F.col("end"))).over(begun), F.lit(0))
-    return both.withColumn("masked_to", masked_to).where("term is not null and end > masked_to").where(F.length("term") >= _MIN_LETTERS).drop("masked_to")
+    return both.withColumn("masked_to", masked_to).where("term is not null and end > masked_to").drop("masked_to")
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

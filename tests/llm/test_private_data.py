@@ -55,14 +55,14 @@ def test_revealing_terms_are_masked_near_their_entity(spark):
 
 
 def test_revealing_terms_are_masked_anywhere_in_the_text(spark):
-    """An invented person, far from the address and past other addresses."""
+    """Invented people and case numbers, far from the address and past other addresses."""
     far = "and so on " * 30
-    text = "Quentinella of case 7: {0}quen@mail.example {0}box{1}@mail.example {0}Quentinella. {1}"
+    text = "Ng of case 7731: {0}quen@mail.example {0}box{1}@mail.example {0}Ann O'Zorro, Smith-Quill. {1}"
     texts = [text.format(far, i) for i in range(5)]
     texts += [f"and so on, Smith or O to box{i}@mail.example of case {i}" for i in range(5, 300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r.doc_id: r.text for r in pd_.sanitise(docs).collect()}
-    assert rows[3] == f" of case 7: {far}[EMAIL] {far}[EMAIL] {far}. 3"
+    assert rows[3] == f" of case : {far}[EMAIL] {far}[EMAIL] {far} O', Smith-. 3"
     assert rows[30] == "and so on, Smith or O to [EMAIL] of case 30"
 
 
