@@ -140,10 +140,11 @@ def decode(ids: Column, model_file: str) -> Column:
 
 
 def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encodes every document, and decodes it again to show that nothing is lost.
+    """Encodes every document in ``N_BEST`` ways, and decodes each to show that nothing is lost.
 
-    Returns the ids of the best segmentation, the scores of all ``N_BEST``, and the
-    SHA-256 of the decoded text with ``exact``: whether it is the text itself.
+    Returns the ids of the best segmentation, those of the others in ``other_ids``, and
+    the scores of all, best first.  ``decoded_sha256`` is of the text that the best one
+    spells, and ``exact`` tells whether every one spells the text itself.
     """
     model_file = tokenizer_file(MODEL, tokenizer_dir)
 
@@ -154,18 +155,21 @@ def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: st
                 doc_ids, texts = (column.to_pylist() for column in batch.slice(at, _ROWS).columns)
                 paths = [segments.segment(text or "", N_BEST) for text in texts]
                 best = [found[0][1] for found in paths]
+                others = [[ids for _, ids in found[1:]] for found in paths]
                 decoded = [segments.spell(ids) for ids in best]
+                exact = [all(back == (text or "") for back in [first, *map(segments.spell, rest)]) for first, rest, text in zip(decoded, others, texts)]
                 scores = pa.array([score for found in paths for score, _ in found], pa.float64())
                 columns = [
                     pa.array(doc_ids, pa.int64()),
                     pa.array([len(ids) // 4 for ids in best], pa.int64()),
                     _id_lists(best),
+                    _lists([len(rest) for rest in others], _id_lists([ids for rest in others for ids in rest])),
                     _lists([len(found) for found in paths], scores),
                     pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded], pa.string()),
-                    pa.array([back == (text or "") for back, text in zip(decoded, texts)], pa.bool_()),
+                    pa.array(exact, pa.bool_()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "n_pieces", "ids", "scores", "decoded_sha256", "exact"]
-    schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>, decoded_sha256 string, exact boolean"
+    names = ["doc_id", "n_pieces", "ids", "other_ids", "scores", "decoded_sha256", "exact"]
+    schema = "doc_id long, n_pieces long, ids array<int>, other_ids array<array<int>>, scores array<double>, decoded_sha256 string, exact boolean"
     return read_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(there_and_back, schema)

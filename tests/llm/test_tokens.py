@@ -57,6 +57,18 @@ def test_decoding_gives_the_text_back(spark):
     assert segmentation.segment_texts(docs.limit(0), MODEL).count() == 0
 
 
+def test_all_segmentations_of_documents_are_returned_and_spell_the_text(spark):
+    texts, base = ["the cat in the hat", "漢é", "", None, "word " * 50], tempfile.mkdtemp()
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{base}/documents.parquet")
+    segmenter = segmentation.Segmenter(pieces.vocabulary(MODEL))
+    for row in segmentation.document_segmentations(spark, base).collect():
+        text = texts[row.doc_id] or ""
+        every = [row.ids, *row.other_ids]
+        assert row.exact and len(every) == len(row.scores) == len({*map(tuple, every)})
+        assert every == [np.frombuffer(ids, np.uint32).tolist() for _, ids in segmenter.segment(text, segmentation.N_BEST)]
+        assert {segmenter.spell(np.array(ids, np.uint32).tobytes()) for ids in every} == {text}
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
 def test_packed_ids_come_back_from_any_place(bits):
     rng = np.random.default_rng(bits)
