@@ -9,15 +9,15 @@ parameters (features x labels or clusters), never by the number of files.
 * :func:`tag_suggestions` - one logistic regression, pooled over all tags,
   that ranks candidate tags from body and tag statistics.
 * :func:`related_posts` - posts projected into a latent semantic space (the
-  leading singular vectors of their TF-IDF vectors); neighbours are found in
-  lists sorted by random-plane signatures and ranked by exact cosine similarity.
+  leading singular vectors of their TF-IDF vectors), where every post is compared
+  with every other by cosine similarity.
 * :func:`topics` - k-means in the same latent space, each topic named by the
   words that set its files apart.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,10 +44,8 @@ SKETCH_PLACES = 4
 SKETCH_SIZE = 256
 LSI_DIMENSIONS = 32
 RELATED_POSTS = 10
-# Candidates for related posts: sorted lists, their sort key's length, and neighbours taken in each.
-SORTED_LISTS = 8
-SIGNATURE_BITS = 24
-NEIGHBOURS = 12
+# Vectors that are compared with as many others at a time.
+BLOCK_VECTORS = 2048
 SEED = 17
 
 
@@ -296,29 +294,60 @@ def topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- related posts in a latent semantic space -----------------------------------------
 
 
-def _dot(a: str | Column, b: str | Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+def _nearest(row: np.ndarray, similarity: np.ndarray, g2: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` most similar entries of each row; equal ones by ``g2``."""
+    order = np.lexsort((g2, -similarity, row))
+    row, similarity, g2 = row[order], similarity[order], g2[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], similarity[kept], g2[kept]
 
 
-def near_pairs(groups: DataFrame) -> DataFrame:
-    """Pairs ``g1``, ``g2`` of vectors ``v`` that are likely to point the same way, each in both orders.
+def near_pairs(groups: DataFrame, k: int = RELATED_POSTS + 1) -> DataFrame:
+    """The ``k`` nearest of all unit vectors ``v`` for each one: ``g1``, ``g2`` and ``similarity``.
 
-    In each of ``SORTED_LISTS`` lists, vectors are sorted by the sides of random
-    planes they lie on.  A vector is paired with the ``NEIGHBOURS`` next ones.
+    A vector is its own neighbour.  Of equally near ones, those with smaller ``g`` count.
+    All blocks of vectors meet in a grid of tasks, and each task returns at most ``k``
+    neighbours for a vector.
     """
-    planes = np.random.default_rng(SEED).standard_normal((SORTED_LISTS, SIGNATURE_BITS, LSI_DIMENSIONS)).tolist()
-    planes = F.from_json(F.lit(json.dumps(planes)), "array<array<array<double>>>")
-    signatures = F.transform(
-        planes, lambda several: F.transform(several, lambda plane: (_dot(F.col("v"), plane) > 0).cast("int"))
-    )
-    listed = groups.select("g", F.posexplode(signatures).alias("list", "signature"))
-    placed = rank_within(listed, ["list"], [F.col("signature"), F.col("g")], name="place").select("list", "place", "g")
-    offsets = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(NEIGHBOURS).cast("bigint")))
-    ahead = placed.select("list", F.col("g").alias("g1"), "place", offsets.alias("step")).select(
-        "list", "g1", (F.col("place") + F.col("step")).alias("place")
-    )
-    pairs = ahead.join(placed.withColumnRenamed("g", "g2"), ["list", "place"]).select("g1", "g2")
-    return pairs.unionAll(pairs.select("g2", "g1")).distinct()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_VECTORS):
+                part = batch.iloc[at : at + BLOCK_VECTORS]
+                yield pd.DataFrame({"g": [part["g"].to_numpy(np.int64).tobytes()], "v": [np.array(part["v"].tolist(), np.float64).tobytes()]})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, best = None, None
+
+        def found() -> pd.DataFrame:
+            return pd.DataFrame({"g1": np.frombuffer(block, np.int64)[best[0]], "g2": best[2], "similarity": best[1]})
+
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                if pair.g1 != block:
+                    if block is not None:
+                        yield found()
+                    block, best = pair.g1, (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))
+                g1, g2 = np.frombuffer(pair.g1, np.int64), np.frombuffer(pair.g2, np.int64)
+                scores = np.frombuffer(pair.v1).reshape(len(g1), -1) @ np.frombuffer(pair.v2).reshape(len(g2), -1).T
+                scores = np.where(g1[:, None] == g2, 1.0, np.round(np.minimum(scores, 1.0), 6) + 0.0)
+                # What a row's k-th neighbour so far, or the k-th of this block, exceeds can't be among its nearest.
+                floor = np.full(len(g1), -np.inf)
+                full = np.bincount(best[0], minlength=len(g1)) == k
+                floor[full] = best[1][np.cumsum(np.bincount(best[0], minlength=len(g1)))[full] - 1]
+                if len(g2) > k and not full.all():
+                    floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
+                row, column = np.nonzero(scores >= floor[:, None])
+                joined = (np.concatenate(x) for x in zip(best, (row, scores[row, column], g2[column])))
+                best = _nearest(*joined, k)
+        if block is not None:
+            yield found()
+
+    blocks = stored(groups.select("g", "v").mapInPandas(pack, "g binary, v binary"), "related-posts")
+    side = int(np.ceil(np.sqrt(2 * groups.sparkSession.sparkContext.defaultParallelism)))
+    left, right = (blocks.select(F.col("g").alias(f"g{i}"), F.col("v").alias(f"v{i}")).repartition(side) for i in (1, 2))
+    pairs = left.hint("shuffle_replicate_nl").crossJoin(right).mapInPandas(compare, "g1 long, g2 long, similarity double")
+    return top_k(pairs, ["g1"], [F.col("similarity").desc(), F.col("g2").asc()], k, salt_col=F.col("g2")).select("g1", "g2", "similarity")
 
 
 def related_posts(published: DataFrame, k: int = RELATED_POSTS) -> DataFrame:
@@ -331,15 +360,11 @@ def related_posts(published: DataFrame, k: int = RELATED_POSTS) -> DataFrame:
     found = "file_id bigint, related_file_id bigint, similarity double, rank int"
     if docs.isEmpty():
         return published.sparkSession.createDataFrame([], found)
-    unit = checkpointed(latent_space(docs).withColumn("g", F.xxhash64(F.transform("v", lambda x: F.round(x, 6)))))
-    groups = checkpointed(unit.groupBy("g").agg(F.first("v").alias("v")))
-    near = (
-        near_pairs(groups)
-        .join(groups.select(F.col("g").alias("g1"), F.col("v").alias("v1")), "g1")
-        .join(groups.select(F.col("g").alias("g2"), F.col("v").alias("v2")), "g2")
-        .select("g1", "g2", F.round(F.least(_dot("v1", "v2"), F.lit(1.0)), 6).alias("similarity"))
-        .unionAll(groups.select("g", "g", F.lit(1.0)))
-    )
+    unit = checkpointed(latent_space(docs).withColumn("same", F.xxhash64(F.transform("v", lambda x: F.round(x, 6)))))
+    # A group goes by its first post, so equally near groups are in the order of their posts.
+    groups = checkpointed(unit.groupBy("same").agg(F.min("file_id").alias("g"), F.first("v").alias("v")))
+    unit = checkpointed(join_spread(unit.select("same", "file_id"), groups.select("same", "g"), ["same"]).select("g", "file_id"))
+    near = near_pairs(groups, k + 1)
     heads = top_k(unit.select("g", "file_id"), ["g"], [F.col("file_id").asc()], k + 1, salt_col=F.col("file_id")).select(
         F.col("g").alias("g2"), F.col("file_id").alias("related_file_id")
     )

@@ -92,6 +92,18 @@ def test_sorted_lists_find_most_nearest_vectors(spark):
     assert np.mean([(i, first[i]) in found for i in range(3000)]) > 0.9
 
 
+def test_all_ten_neighbours_are_found_among_thousands_of_like_vectors(spark):
+    rng = np.random.default_rng(3)
+    subjects = rng.standard_normal((2, learned.LSI_DIMENSIONS))
+    vectors = np.repeat(subjects, 3000, axis=0) + 0.05 * rng.standard_normal((6000, learned.LSI_DIMENSIONS))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = learned.near_pairs(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "g long, v array<double>")).toPandas()
+    found = set(zip(near["g1"], near["g2"]))
+    # Similarities have six digits; equal ones go by number.
+    nearest = np.argsort(-np.round(vectors @ vectors.T - 2 * np.eye(6000), 6), axis=1, kind="stable")[:, :10]
+    assert np.mean([(i, j) in found for i in range(6000) for j in nearest[i]]) == 1
+
+
 def test_a_single_file_gets_a_topic(spark):
     rows = _rows(1, lambda i: 1, lambda i, f: [], lambda i, f: [])
     found = learned.topics(_frame(spark, rows)).collect()
