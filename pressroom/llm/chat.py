@@ -86,15 +86,15 @@ def _successive(context: list[Turn], turns: list[Turn], template: Callable[[list
 def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
     """Render a conversation and find each turn in it.
 
-    Long conversations are taken ``WINDOW`` turns at a time, each window after the turn
-    before it.  If the windows add up to exactly what the template writes for the whole
-    conversation, their spans hold.  If not, each turn needs all turns before it.
+    Each turn is rendered after all turns before it.  Only :func:`turn_template` is known
+    to write each turn by itself, so its long conversations are taken ``WINDOW`` turns at
+    a time, each window after the turn before it.
 
     Raises :class:`RewritesHistory` if a longer conversation doesn't start with the
     output of a shorter one.  A text that the template leaves out has an empty span.
     """
     opening = template([])
-    if len(turns) > WINDOW:
+    if template is turn_template and len(turns) > WINDOW:
         parts, spans, length = [opening], [], len(opening)
         with suppress(RewritesHistory):
             for at in range(0, len(turns), WINDOW):

@@ -32,6 +32,13 @@ def test_windows_fall_back_when_turns_depend_on_their_number():
     assert [formatted[s.text_start : s.text_end] for s in spans] == [f"t{i}" for i in range(40)]
 
 
+def test_a_change_that_a_later_turn_undoes_is_detected():
+    """Made-up turns; the template adds a notice at exactly 20 of them."""
+    noticed = lambda turns: "notice\n" * (len(turns) == 20) + chat.turn_template(turns)
+    with pytest.raises(chat.RewritesHistory):
+        chat.locate_turns([("user", f"t{i}") for i in range(40)], noticed)
+
+
 def test_templates_that_rewrite_history_are_detected(spark):
     last_two = lambda turns: "".join(f"{role}: {text}\n" for role, text in turns[-2:])
     rows = [(1, i, "user", f"t{i}", "x") for i in range(3)] + [(2, 0, "user", "a", "x"), (3, None, None, None, "x"), (2, 0, "user", "a", "x")]
