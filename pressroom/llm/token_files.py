@@ -50,7 +50,7 @@ _REMEMBERED = 700_000
 _CUT = "\0"
 # Texts with white space beside white space, rare white space, or the cut sign.
 _UNUSUAL = re.compile(r"\s\s|[^\S \n]|[\x00\x1c-\x1f\x85]")
-_MIXED_SIGNS = re.compile(r"(?:_|[^\w\s])[.,]")
+_MIXED_SIGNS = re.compile(r"(?:[_ ]|[^\w\s])[.,]")
 _WORD_AND_SIGNS = re.compile(r"( ?[^\W\d_]+)([^\w\s']+)")
 
 FILES = "path string, first_id long, n_docs long, n_ids long"

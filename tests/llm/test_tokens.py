@@ -20,7 +20,7 @@ BYTE_BPE = tokenizer_file(token_files.TOKENIZER)
 def odd_texts():
     """Random strings over the characters that tokenizers treat differently."""
     rng = random.Random(8)
-    parts = ["a", "the", "Straße", "12", "²", "'", "'s", "n't", ",", ".", ")", "!!", "—", "_", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "́", "😀", "漢字", "▁", "\0", "<|endoftext|>", "</s>", "<0x0A>"]
+    parts = ["a", "the", "Straße", "12", "²", "'", "'s", "n't", ",", ".", ")", "!!", "—", "_", " ", " ", " . ", " ,", "  ", "\n", "\n\n", "\t", "\r\n", " ", "́", "😀", "漢字", "▁", "\0", "<|endoftext|>", "</s>", "<0x0A>"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(1500)] + ["", " ", "\n", "word " * 30_000]
 
 
