@@ -109,7 +109,7 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def _slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each, or a single longer text."""
     start = held = 0
     for at, length in enumerate(pc.binary_length(batch[column]).to_pylist()):
