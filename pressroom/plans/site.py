@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.markdown import escape_markup, markdown_html
 from pressroom.functions.paths import last_segment
-from pressroom.functions.text import collapse_ws, trim_ws
+from pressroom.functions.text import collapse_ws, fold_term, trim_ws
 from pressroom.operators.front_matter import published as published_of
 from pressroom.operators.ranking import join_spread
 from pressroom.plans import config
 from pressroom.plans.assets import manifest
 from pressroom.plans.authors import handle_key
 from pressroom.plans.content import publishable, quarantine, with_defaults
+from pressroom.plans.layouts import by_name, filled, resolved
 from pressroom.plans.posts import file_slug, fill_pattern, paginate, post_path
 from pressroom.session import stored
 from pressroom.sources import SiteTables
@@ -113,48 +114,40 @@ def sitemap(urls: DataFrame, current: DataFrame, site_url: str) -> DataFrame:
     )
 
 
-def page_html(title: Column, layout: Column, content: Column, site_title: str, author: Column | None = None) -> Column:
-    """A whole page.  Titles and names are escaped; a page without an author has no byline."""
-    byline = F.concat(F.lit('<p class="author">'), escape_markup(author), F.lit("</p>\n")) if author is not None else F.lit("")
-    return F.concat(
-        F.lit('<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>'),
-        F.coalesce(F.concat(escape_markup(title), F.lit(" | ")), F.lit("")),
-        escape_markup(F.lit(site_title)),
-        F.lit('</title></head>\n<body class="layout-'),
-        F.coalesce(escape_markup(F.lower(layout)), F.lit("default")),
-        F.lit('">\n<main>\n'),
-        F.coalesce(byline, F.lit("")),
-        content,
-        F.lit("\n</main>\n</body></html>\n"),
-    )
-
-
 def author_names(authors: DataFrame) -> DataFrame:
     """Display name of each author handle; the smallest author id decides shared handles."""
     listed = authors.groupBy(handle_key("handle").alias("handle")).agg(F.min(F.struct("author_id", "display_name")).alias("a"))
     return listed.select("handle", collapse_ws(F.col("a.display_name")).alias("author_name"))
 
 
-def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None]) -> DataFrame:
+def in_layout(pages: DataFrame, layouts: DataFrame, content: Column, title: Column, url: Column, author: Column) -> DataFrame:
+    """``pages`` with their ``html``: ``content`` within the layout that the column ``layout`` names.
+
+    Names match trimmed and in any case.  A page whose layout doesn't exist is its content alone.
+    """
+    templates = by_name(layouts.select("layout_id", "name", "pieces")).select("folded", "pieces")
+    placed = join_spread(pages.withColumn("folded", fold_term("layout")), templates, ["folded"], "left")
+    html = F.when(F.col("pieces").isNull(), content).otherwise(filled(F.col("pieces"), content, title, url, author))
+    return placed.withColumn("html", html)
+
+
+def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None], layouts: DataFrame) -> DataFrame:
     """Every output of a site build: rendered pages, paginator pages and copied assets.
 
+    ``layouts`` come from :func:`pressroom.plans.layouts.resolved`.
     Each URL has one output.  Of several files with the same URL the smallest file id is
     rendered; a file comes before a paginator page, and both before an asset.
     """
-    site_title = values.get("title") or ""
     good = publishable(parsed, quarantine(parsed))
     urls = output_urls(good, values).groupBy("url").agg(F.min("file_id").alias("file_id"))
     effective = with_defaults(parsed, config.scoped_defaults(values)).select(
-        "file_id", F.col("layout").alias("page_layout"), F.col("author").alias("page_author")
+        "file_id", "layout", F.col("author").alias("page_author")
     )
     texts = good.select("file_id", "title", "body").join(urls, "file_id").join(effective, "file_id")
     named = join_spread(texts.withColumn("handle", handle_key("page_author")), author_names(authors), ["handle"], "left")
-    html = page_html(
-        F.col("title"), F.col("page_layout"), markdown_html(F.col("body")), site_title, F.coalesce("author_name", "page_author")
-    )
-    pages = named.select(
-        "url", F.lit("page").alias("kind"), F.col("file_id").alias("source_id"), F.col("page_layout").alias("layout"), html.alias("html")
-    )
+    pages = in_layout(
+        named, layouts, markdown_html(F.col("body")), F.col("title"), F.col("url"), F.coalesce("author_name", "page_author")
+    ).select("url", F.lit("page").alias("kind"), F.col("file_id").alias("source_id"), "layout", "html")
     listing = (
         paginate(good, config.int_setting(values, "paginate", 10))
         .join(urls, "file_id")
@@ -170,13 +163,15 @@ def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values
     )
     page_path = F.replace(F.lit(values.get("paginate_path") or "/page:num/"), F.lit(":num"), F.col("page").cast("string"))
     listed = F.concat(F.lit("<ul>\n"), F.array_join(items, "\n"), F.lit("\n</ul>"))
-    paginators = listing.select(
+    lists = listing.select(
         F.when(F.col("page") == 1, F.lit("/")).otherwise(page_path).alias("url"),
         F.lit("paginator").alias("kind"),
         F.col("page").cast("bigint").alias("source_id"),
         F.lit("home").alias("layout"),
-        page_html(F.lit(None).cast("string"), F.lit("home"), listed, site_title).alias("html"),
+        listed.alias("list"),
     ).join(urls, "url", "left_anti")
+    nothing = F.lit(None).cast("string")
+    paginators = in_layout(lists, layouts, F.col("list"), nothing, F.col("url"), nothing).select("url", "kind", "source_id", "layout", "html")
     assets = manifest(asset_files, config.list_setting(values, "exclude")).select(
         F.concat(F.lit("/"), F.col("path")).alias("url"),
         F.lit("asset").alias("kind"),
@@ -220,4 +215,5 @@ def render_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the whole build output as one table and return it."""
     t = SiteTables(spark, base_dir)
     parsed = stored(t.parsed, "parsed-files")
-    return stored(render(parsed, t.authors, t.asset_files, config.base_values(t.site_settings)), "site")
+    layouts = resolved(t.layouts, t.site_settings)
+    return stored(render(parsed, t.authors, t.asset_files, config.base_values(t.site_settings), layouts), "site")

@@ -58,6 +58,15 @@ ASSET_FILES = T.StructType(
     ]
 )
 
+LAYOUTS = T.StructType(
+    [
+        T.StructField("layout_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("parent", T.StringType()),
+        T.StructField("template", T.StringType()),
+    ]
+)
+
 ARCHIVE_POSTS = T.StructType(
     [
         T.StructField("post_id", T.LongType()),
@@ -78,6 +87,7 @@ SCHEMAS = {
     "authors": AUTHORS,
     "source_files": SOURCE_FILES,
     "asset_files": ASSET_FILES,
+    "layouts": LAYOUTS,
     "archive_posts": ARCHIVE_POSTS,
 }
 
@@ -120,6 +130,10 @@ class SiteTables:
     def asset_files(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "asset_files")
 
+    @cached_property
+    def layouts(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "layouts")
+
     @cached_property
     def current(self) -> DataFrame:
         from pressroom.operators.current import current_files

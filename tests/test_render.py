@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.markdown import markdown_html
 from pressroom.operators.front_matter import parse_front_matter
-from pressroom.plans import site
-from pressroom.sources.tables import ASSET_FILES, AUTHORS, SOURCE_FILES
+from pressroom.plans import layouts, site
+from pressroom.sources.tables import ASSET_FILES, AUTHORS, LAYOUTS, SOURCE_FILES
 
 MARKDOWN = {
     "one _two_ a_b_c": "<p>one <em>two</em> a_b_c</p>",
@@ -32,9 +32,9 @@ def test_each_url_has_one_output(spark):
     parsed = parse_front_matter(
         spark.createDataFrame(
             [
-                file(5, "docs/a.md", "title: A <1>\nauthor: ' ME'\npermalink: /same/".replace("'", "")),
+                file(5, "docs/a.md", "title: A <1>\nlayout: ' Post'\nauthor: ' ME'\npermalink: /same/".replace("'", ""), "{{ page.title }} {{ content }}"),
                 file(7, "docs/b.md", "title: B\npermalink: /same/"),
-                file(8, "_posts/2024-01-02-p.md", "title: P & Q\ndate: 2024-01-02"),
+                file(8, "_posts/2024-01-02-p.md", "title: P & Q\ndate: 2024-01-02\nlayout: none"),
                 file(9, "docs/c.md", "title: C\npermalink: /img/x.png"),
             ],
             SOURCE_FILES,
@@ -42,10 +42,24 @@ def test_each_url_has_one_output(spark):
     )
     authors = spark.createDataFrame([(1, "me", "Mel  <M>", None, None, None)], AUTHORS)
     assets = spark.createDataFrame([(i, p, "image/png", 3, 1, 1, "h", None) for i, p in ((1, "img/x.png"), (2, "img/y.png"))], ASSET_FILES)
-    found = {r["url"]: r for r in site.render(parsed, authors, assets, {"title": "T&T", "permalink": "/:year/:title/"}).collect()}
+    # Made-up templates; the site's title imitates a placeholder.
+    templates = spark.createDataFrame(
+        [
+            (1, "Default", None, "<title>{{ page.title }} | {{ site.title }}</title>{{ content }}{{ page.other }}"),
+            (2, "inner", "default ", "<main>{{ content }}</main>"),
+            (3, "post", "Inner", '<p class="author">{{ page.author }}</p>{{ content }}<a href="{{ page.url }}">#</a>'),
+            (4, "home", "lost", "<h1>{{ site.title }}</h1>{{ content }}"),
+        ],
+        LAYOUTS,
+    )
+    full = layouts.with_pieces(layouts.nested(templates), {"title": "{{ page.url }} T&T"})
+    found = {r["url"]: r for r in site.render(parsed, authors, assets, {"permalink": "/:year/:title/"}, full).collect()}
     assert {url: (r["kind"], r["source_id"]) for url, r in found.items()} == {
         "/same/": ("page", 5), "/2024/p/": ("page", 8), "/img/x.png": ("page", 9), "/": ("paginator", 1), "/img/y.png": ("asset", 2),
     }
-    assert "<title>A &lt;1&gt; | T&amp;T</title>" in found["/same/"]["html"]
-    assert '<p class="author">Mel &lt;M&gt;</p>' in found["/same/"]["html"]
-    assert '<li><a href="/2024/p/">P &amp; Q</a></li>' in found["/"]["html"]
+    assert found["/same/"]["html"] == (
+        '<title>A &lt;1&gt; | {{ page.url }} T&amp;T</title><main><p class="author">Mel &lt;M&gt;</p>'
+        '<p>{{ page.title }} {{ content }}</p><a href="/same/">#</a></main>'
+    )
+    assert found["/2024/p/"]["html"] == "<p>text</p>"
+    assert found["/"]["html"] == '<h1>{{ page.url }} T&amp;T</h1><ul>\n<li><a href="/2024/p/">P &amp; Q</a></li>\n</ul>'
