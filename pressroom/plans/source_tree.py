@@ -1,7 +1,10 @@
-"""Jobs that write content files: repairs, the history of versions and imported posts."""
+"""Jobs that write content files: repairs, the history of versions and changes, and imported posts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from pressroom.functions.dates import utc_text
 from pressroom.functions.text import BOM, is_blank, trim_ws
 from pressroom.operators.current import latest_per_file
 from pressroom.operators.front_matter import CLOSED_BLOCK, FIELD_LINE
+from pressroom.operators.line_changes import changes
 from pressroom.operators.ranking import join_spread, rank_within
 from pressroom.session import stored
 from pressroom.sources import SiteTables
@@ -113,6 +117,32 @@ def version_history(source_files: DataFrame) -> DataFrame:
     )
 
 
+_CHANGES = pa.list_(pa.struct([("at", pa.int32()), ("removed", pa.int32()), ("added", pa.list_(pa.string()))]))
+
+
+def line_changes(history: DataFrame) -> DataFrame:
+    """What each version changed in the lines of the version before it, with the fewest lines possible.
+
+    ``history`` comes from :func:`version_history`.  First versions give no row.  Only files
+    with several versions send their texts to the comparison.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([changes(old.as_py(), new.as_py()) for old, new in zip(batch["old"], batch["new"])], _CHANGES)
+            yield pa.RecordBatch.from_arrays([batch["file_id"], batch["version"], found], names=["file_id", "version", "changes"])
+
+    later = history.where("version > 1").select("file_id", "version", F.col("raw_text").alias("new"))
+    earlier = history.where("valid_to is not null").select("file_id", (F.col("version") + 1).alias("version"), F.col("raw_text").alias("old"))
+    compared = later.join(earlier, ["file_id", "version"]).select("file_id", "version", "old", "new").mapInArrow(
+        compare, "file_id long, version int, changes array<struct<at: int, removed: int, added: array<string>>>"
+    )
+    total = lambda size: F.aggregate("changes", F.lit(0).cast("long"), lambda sum_, change: sum_ + size(change))
+    return compared.select(
+        "file_id", "version", total(lambda c: c["removed"]).alias("n_removed"), total(lambda c: F.size(c["added"])).alias("n_added"), "changes"
+    )
+
+
 # ---- imported posts ------------------------------------------------------------------
 
 # Characters that JSON leaves as they are and YAML reads as line ends or refuses.
@@ -191,6 +221,12 @@ def file_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(version_history(SiteTables(spark, base_dir).source_files), "file-history")
 
 
+def file_change_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the changes between the versions of all content files and return them."""
+    history = stored(version_history(SiteTables(spark, base_dir).source_files), "file-history")
+    return stored(line_changes(history), "file-changes")
+
+
 def import_archive_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the archive's posts as content files, and those without a date or slug in a quarantine table."""
     posts = stored(latest_posts(read_table(spark, base_dir, "archive_posts")), "archive-latest")
