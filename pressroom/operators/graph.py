@@ -123,6 +123,52 @@ def connected_components(nodes: DataFrame, links: DataFrame, members: DataFrame,
     return labels.withColumnRenamed("label", "component")
 
 
+def _in_circles(edges: DataFrame) -> DataFrame:
+    """Drop edges that no circle can use: those from nodes nothing leads to, and to nodes that lead nowhere."""
+    edges, before = _checkpoint(edges), None
+    while (n := edges.count()) != before and n:
+        before = n
+        starts, ends = edges.select(F.col("src").alias("dst")).distinct(), edges.select(F.col("dst").alias("src")).distinct()
+        edges = _checkpoint(edges.join(ends, "src", "left_semi").join(starts, "dst", "left_semi").select("src", "dst"))
+    return edges
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Groups of two or more nodes that lead to each other along directed ``edges`` (src, dst).
+
+    Returns (node, component) with component the smallest node of the group.  Every node
+    first learns the smallest node that leads to it, its colour.  Nodes that lead back to
+    their colour within it are one group.  The groups found are taken out, and the rest
+    starts again.
+    """
+    left = _in_circles(edges.where("src != dst").select("src", "dst").distinct())
+    groups = left.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    while left.limit(1).count():
+        colours = _checkpoint(left.select(F.col("src").alias("node")).distinct().withColumn("colour", F.col("node")))
+        moved = True
+        while moved:
+            best = left.join(colours, left["src"] == colours["node"]).groupBy(F.col("dst").alias("node")).agg(F.min("colour").alias("best"))
+            new = F.least("colour", "best")
+            step = _checkpoint(colours.join(best, "node", "left").select("node", new.alias("colour"), (new < F.col("colour")).alias("moved")))
+            moved = step.where("moved").limit(1).count() > 0
+            colours = step.select("node", "colour")
+        of_src = colours.select(F.col("node").alias("src"), F.col("colour").alias("component"))
+        of_dst = colours.select(F.col("node").alias("dst"), F.col("colour").alias("component"))
+        inner = _checkpoint(left.join(of_src, "src").join(of_dst, ["dst", "component"]).select("src", "dst", "component"))
+        frontier = found = _checkpoint(colours.where("node = colour").select("node", F.col("colour").alias("component")))
+        while frontier.limit(1).count():
+            back = inner.join(frontier.select(F.col("node").alias("dst")), "dst", "left_semi").select(F.col("src").alias("node"), "component").distinct()
+            frontier = _checkpoint(back.join(found, "node", "left_anti"))
+            found = _checkpoint(found.unionByName(frontier))
+        several = found.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component")
+        groups = _checkpoint(groups.unionByName(found.join(several, "component", "left_semi").select("node", "component")))
+        gone = found.select("node")
+        left = _in_circles(
+            left.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst")
+        )
+    return groups
+
+
 def shortest_hops(nodes: DataFrame, sources: DataFrame, links: DataFrame, members: DataFrame) -> DataFrame:
     """Breadth-first levels along directed links from ``sources`` (file_id).
 

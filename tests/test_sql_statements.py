@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pressroom.plans import assets, content, scans
+from pressroom.plans import activity, assets, content, scans
 
 CASES = [
     (assets.duplicate_assets, assets.DUPLICATE_ASSETS_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (content.folder_tree_rollup, content.FOLDER_TREE_ROLLUP_SQL),
     (scans.encoding_report, scans.ENCODING_REPORT_SQL),
     (content.stale_content, content.STALE_CONTENT_SQL),
+    (activity.editing_sessions, activity.EDITING_SESSIONS_SQL),
 ]
 
 
