@@ -9,7 +9,7 @@ Nothing is ever overwritten while it is being read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +31,18 @@ class VersionedTable:
             return None
         return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
 
-    def latest_version(self) -> int | None:
+    def _latest(self) -> Row | None:
         log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        return None if log is None else log.orderBy(F.desc("version")).first()
+
+    def latest_version(self) -> int | None:
+        latest = self._latest()
+        return latest and latest["version"]
+
+    def latest_note(self) -> str | None:
+        """What the last commit was said to be."""
+        latest = self._latest()
+        return latest and latest["note"]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version

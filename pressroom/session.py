@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -47,17 +46,6 @@ def work_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def input_folder(spark: SparkSession, job: str, path: str) -> str:
-    """The work folder of ``job`` for the files at ``path`` as they are now.
-
-    A later run over the same files gets the same folder and can resume there.  If a
-    file was added or replaced, the job starts afresh.
-    """
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
-    return f"{work_root(spark)}/{job}/input-{state[0]}-{(state[1] or 0) & (2**64 - 1):016x}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     root = work_root(spark)

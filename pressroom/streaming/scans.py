@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pressroom.operators.current import SOURCE_COLUMNS, latest_per_file
 from pressroom.operators.versioned import VersionedTable
-from pressroom.session import input_folder
 from pressroom.sources.tables import SOURCE_FILES, table_path
+from pressroom.streaming.progress import progress_folder
 
 __all__ = ["SOURCE_FILES", "VersionedTable"]
 
@@ -112,8 +112,8 @@ def _table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_scan_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the scan table of ``base_dir`` into a current-files table and return it; a rerun resumes."""
-    run = input_folder(spark, "stream_scan_ingest", table_path(base_dir, "source_files"))
+    """Stream the scan table of ``base_dir`` into a current-files table and return it; a rerun reads new files only."""
+    run = progress_folder(spark, "stream_scan_ingest", table_path(base_dir, "source_files"))
     q = ingest_stream(_table_stream(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
     return VersionedTable(spark, f"{run}/table").read().select(*STREAM_COLUMNS)
@@ -121,7 +121,7 @@ def stream_scan_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_scan_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the scan table of ``base_dir`` through the hourly counter and return the report."""
-    run = input_folder(spark, "streaming_scan_rate", table_path(base_dir, "source_files"))
+    run = progress_folder(spark, "streaming_scan_rate", table_path(base_dir, "source_files"))
     q = scan_rate_stream(_table_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint")
     q.awaitTermination()
     return hourly_report(spark.read.parquet(f"{run}/log"))
