@@ -14,7 +14,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nsmallest
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,17 +43,18 @@ class Segmenter:
     def __init__(self, pieces: PieceVocabulary):
         self.pieces = pieces
         self.known = Memo(pieces.best, _REMEMBERED)
+        self.texts = pa.array(pieces.texts, pa.large_binary())
         self.lattices = Memo(pieces.edges, _REMEMBERED // 40)
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations: (score, ids as packed unsigned 32-bit integers)."""
         parts = self.pieces.chunks(text)
-        paths = [self.known[p] for p in parts]
-        total, ids = sum([p[0] for p in paths]), [p[2] for p in paths]
+        scores, losses, ids = zip(*map(self.known.__getitem__, parts))
+        total = sum(scores)
         found = [(total, b"".join(ids))]
         if n == 1:
             return found
-        places = sorted(i for _, i in nsmallest(n - 1, zip([p[1] for p in paths], count())))
+        places = sorted(i for _, i in nsmallest(n - 1, zip(losses, count())))
         # The lattices of the chosen chunks in a row, and the fixed ids around them.
         joined, borders, between, after = [[]], [0], [], 0
         for place in places:
@@ -62,7 +63,7 @@ class Segmenter:
             borders.append(len(joined) - 1)
             between.append(b"".join(ids[after:place]))
             after = place + 1
-        rest, last = total - sum(paths[i][0] for i in places), b"".join(ids[after:])
+        rest, last = total - sum(scores[i] for i in places), b"".join(ids[after:])
         for score, path in n_best(joined, n):
             edges, text = iter([*path, _END]), []
             edge = next(edges)
@@ -76,9 +77,16 @@ class Segmenter:
                 found.append((rest + score, whole))
         return found[:n]
 
-    def spell(self, ids: bytes) -> str:
-        """The text of packed ids, without the space in front."""
-        return b"".join(map(self.pieces.texts.__getitem__, array("I", ids))).decode()[1:]
+    def spell(self, packed: list[bytes]) -> list[bytes]:
+        """The texts of packed ids in UTF-8, with the space in front.
+
+        All ids are looked up at once.  The values found follow each other in memory, so
+        each text is a part of them.
+        """
+        spelt = self.texts.take(pa.array(np.frombuffer(b"".join(packed), np.uint32)))
+        ends = np.frombuffer(spelt.buffers()[1], np.int64)[np.cumsum([0, *(len(ids) // 4 for ids in packed)])].tolist()
+        whole = memoryview(spelt.buffers()[2] or b"")
+        return [bytes(whole[start:end]) for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -156,8 +164,9 @@ def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: st
                 paths = [segments.segment(text or "", N_BEST) for text in texts]
                 best = [found[0][1] for found in paths]
                 others = [[ids for _, ids in found[1:]] for found in paths]
-                decoded = [segments.spell(ids) for ids in best]
-                exact = [all(back == (text or "") for back in [first, *map(segments.spell, rest)]) for first, rest, text in zip(decoded, others, texts)]
+                spelt = iter(segments.spell([ids for found in paths for _, ids in found]))
+                backs = [[next(spelt) for _ in found] for found in paths]
+                exact = [{*found} == {f" {text or ''}".encode()} for found, text in zip(backs, texts)]
                 scores = pa.array([score for found in paths for score, _ in found], pa.float64())
                 columns = [
                     pa.array(doc_ids, pa.int64()),
@@ -165,7 +174,7 @@ def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: st
                     _id_lists(best),
                     _lists([len(rest) for rest in others], _id_lists([ids for rest in others for ids in rest])),
                     _lists([len(found) for found in paths], scores),
-                    pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded], pa.string()),
+                    pa.array([hashlib.sha256(found[0][1:]).hexdigest() for found in backs], pa.string()),
                     pa.array(exact, pa.bool_()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)

@@ -66,7 +66,7 @@ def test_all_segmentations_of_documents_are_returned_and_spell_the_text(spark):
         every = [row.ids, *row.other_ids]
         assert row.exact and len(every) == len(row.scores) == len({*map(tuple, every)})
         assert every == [np.frombuffer(ids, np.uint32).tolist() for _, ids in segmenter.segment(text, segmentation.N_BEST)]
-        assert {segmenter.spell(np.array(ids, np.uint32).tobytes()) for ids in every} == {text}
+        assert {*segmenter.spell([np.array(ids, np.uint32).tobytes() for ids in every])} == {f" {text}".encode()}
 
 
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
