@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
-WINDOW = 16
 MARKER = "\ue000"
 NEWLINE, ESCAPED_NEWLINE = "\n", "\\\n"
 _ROLE = re.compile(r"### ((?:[^\\\n]|\\.)*):\n", re.S)
@@ -54,7 +53,13 @@ def unescape(text: str) -> str:
 
 def turn_template(turns: list[Turn]) -> str:
     """The default template: a line with the role, the text, and a line that ends the turn."""
-    return "".join(f"### {escape(role).replace(NEWLINE, ESCAPED_NEWLINE)}:\n{escape(text)}</turn>\n" for role, text in turns)
+    return "".join([_written(role, text) for role, text in turns])
+
+
+@lru_cache(maxsize=256)
+def _written(role: str, text: str) -> str:
+    """One turn; remembered, since all longer conversations repeat it."""
+    return f"### {escape(role).replace(NEWLINE, ESCAPED_NEWLINE)}:\n{escape(text)}</turn>\n"
 
 
 def read_turns(formatted: str) -> list[Turn]:
@@ -68,44 +73,23 @@ def read_turns(formatted: str) -> list[Turn]:
     return turns
 
 
-def _successive(context: list[Turn], turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
-    """What the template writes for ``turns`` after ``context``, and their spans in it."""
-    first = before = template(context)
-    spans = []
+def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
+    """Render a conversation and find each turn in it.
+
+    Each turn is rendered after all turns before it.  Raises :class:`RewritesHistory` if a
+    longer conversation doesn't start with the output of a shorter one.  A text that the
+    template leaves out has an empty span.
+    """
+    before, spans = template([]), []
     for n, (role, _) in enumerate(turns, 1):
-        now, marked = template([*context, *turns[:n]]), template([*context, *turns[: n - 1], (role, MARKER)])
+        now, marked = template(turns[:n]), template([*turns[: n - 1], (role, MARKER)])
         if not now.startswith(before) or not marked.startswith(before):
             raise RewritesHistory(f"turn {n} changes the turns before it")
         at = marked.rfind(MARKER, len(before))
         start, end = (at, len(now) - (len(marked) - at - 1)) if at >= 0 else (len(now), len(now))
-        spans.append(Span(*(x - len(first) for x in (len(before), start, end, len(now)))))
+        spans.append(Span(len(before), start, end, len(now)))
         before = now
-    return before[len(first) :], spans
-
-
-def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[Span]]:
-    """Render a conversation and find each turn in it.
-
-    Each turn is rendered after all turns before it.  Only :func:`turn_template` is known
-    to write each turn by itself, so its long conversations are taken ``WINDOW`` turns at
-    a time, each window after the turn before it.
-
-    Raises :class:`RewritesHistory` if a longer conversation doesn't start with the
-    output of a shorter one.  A text that the template leaves out has an empty span.
-    """
-    opening = template([])
-    if template is turn_template and len(turns) > WINDOW:
-        parts, spans, length = [opening], [], len(opening)
-        with suppress(RewritesHistory):
-            for at in range(0, len(turns), WINDOW):
-                text, found = _successive(turns[max(0, at - 1) : at], turns[at : at + WINDOW], template)
-                parts.append(text)
-                spans += [Span(*(x + length for x in span)) for span in found]
-                length += len(text)
-            if "".join(parts) == (whole := template(turns)):
-                return whole, spans
-    text, spans = _successive([], turns, template)
-    return opening + text, [Span(*(x + len(opening) for x in span)) for span in spans]
+    return before, spans
 
 
 _SPANS = "array<struct<role: string, start: int, text_start: int, text_end: int, end: int>>"

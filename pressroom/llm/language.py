@@ -108,7 +108,8 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     * ``language``, the most probable one, and ``confidence``, its probability;
     * ``text_language``, the one that the text alone suggests;
     * ``accepted``: whether the text is in one of the model's languages.  It is not if it
-      has no letters, or if random trigrams would explain it better than any language.
+      has no letters, or if another language is more probable.  To be in another language
+      is one more choice for all kinds of evidence; its trigrams are random.
 
     A model that was fitted without labelled texts can't tell: all four are then null.
     """
@@ -116,26 +117,27 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     if not names:
         nothing = {"language": "string", "confidence": "double", "text_language": "string", "accepted": "boolean"}
         return rows.select(*others, *[F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
-    shares = [f"p{i}" for i in range(len(names))]
+    choices = [*names, None]
+    shares = [f"p{i}" for i in range(len(choices))]
 
-    @F.pandas_udf("logs array<double>, known boolean")
+    @F.pandas_udf("logs array<double>, letters boolean")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             found = [model.score(t) for t in batch]
             logs, n = np.array([x for x, _ in found]).reshape(-1, len(names)), np.array([x for _, x in found])
-            known = (n > 0) & (logs.max(1) > -n * np.log(_CELLS))
+            logs = np.column_stack([logs, -n * np.log(_CELLS)])
             # Each byte is part of three trigrams, so their logs count a third.
             logs = (logs - logs.max(1, keepdims=True)) / 3
-            yield pd.DataFrame({"logs": list(logs), "known": known})
+            yield pd.DataFrame({"logs": list(logs), "letters": n > 0})
 
     scored = rows.select(*others, score(F.col("text")).alias("_s"))
-    scored = stored(scored.select(*others, F.col("_s.logs").alias("_logs"), F.col("_s.known").alias("accepted")), "language")
+    scored = stored(scored.select(*others, F.col("_s.logs").alias("_logs"), F.col("_s.letters").alias("_letters")), "language")
 
-    odds = [F.exp(F.col("_logs")[i]) for i in range(len(names))]
+    odds = [F.exp(F.col("_logs")[i]) for i in range(len(choices))]
     scored = scored.withColumns({s: o / sum(odds) for s, o in zip(shares, odds)})
-    sums = lambda prefix: [F.sum(F.when(F.col("accepted"), F.col(s)).otherwise(0.0)).alias(f"{prefix}_{s}") for s in shares]
+    sums = lambda prefix: [F.sum(F.when(F.col("_letters"), F.col(s)).otherwise(0.0)).alias(f"{prefix}_{s}") for s in shares]
     overall = scored.agg(*sums("all")).first()
-    everywhere = [((overall[i] or 0.0) + 1) / (sum(x or 0.0 for x in overall) + len(names)) for i in range(len(names))]
+    everywhere = [((overall[i] or 0.0) + 1) / (sum(x or 0.0 for x in overall) + len(choices)) for i in range(len(choices))]
 
     hosts = scored.groupBy("host", "suffix").agg(*sums("host"))
     suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"host_{s}").alias(f"suffix_{s}") for s in shares])
@@ -154,12 +156,17 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     prior = [F.coalesce(f"prior_{s}", F.lit(e)) for s, e in zip(shares, everywhere)]
     # How often texts of a language come with the declaration, of all its texts.
     said = [F.coalesce((F.col(f"said_{s}") + 0.1) / F.lit((overall[i] or 0.0) + 1), F.lit(1.0)) for i, s in enumerate(shares)]
-    logs = F.array(*[F.col("_logs")[i] + F.log(prior[i]) + F.log(said[i]) for i in range(len(names))])
+    logs = F.array(*[F.col("_logs")[i] + F.log(prior[i]) + F.log(said[i]) for i in range(len(choices))])
     best = F.array_max("_all")
-    name = lambda values: F.element_at(F.array(*map(F.lit, names)), F.array_position(values, F.array_max(values)).cast("int"))
+    known = lambda values: F.slice(values, 1, len(names))
+    name = lambda values: F.element_at(F.array(*map(F.lit, names)), F.array_position(known(values), F.array_max(known(values))).cast("int"))
     total = F.aggregate("_all", F.lit(0.0), lambda t, x: t + F.exp(x - best))
     return joined.withColumn("_all", logs).select(
-        *others, name(F.col("_all")).alias("language"), (1 / total).alias("confidence"), name(F.col("_logs")).alias("text_language"), "accepted"
+        *others,
+        name(F.col("_all")).alias("language"),
+        (F.exp(F.array_max(known(F.col("_all"))) - best) / total).alias("confidence"),
+        name(F.col("_logs")).alias("text_language"),
+        (F.col("_letters") & (F.array_max(known(F.col("_all"))) == best)).alias("accepted"),
     )
 
 

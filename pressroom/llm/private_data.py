@@ -5,14 +5,16 @@ Each distinct value is a protected entity.  Other terms of the texts that mentio
 reveal it even when it is masked, and the corpus tells how strongly: the pointwise mutual
 information of term and entity, as a share of the entity's own information, is
 
-    1 - ln(n_term / n_both) / ln(n_documents / n_entity)
+    1 - ln(n_term / (n_both * trust)) / ln(n_documents / n_entity)
 
 where n_term counts all documents with the term, n_entity those that mention the
 entity, and n_both those that do both.  The share is 1 if the term occurs nowhere else,
 and 0 if it says nothing.  In all documents that mention the entity, terms above
 ``GENERALISE`` are replaced by a general label, and terms above ``REMOVE`` are removed,
-wherever they stand.  A term is any run of letters or digits.  It needs ``SUPPORT``
-different texts, since a single text proves no connection.
+wherever they stand.  A term is any run of letters or digits.
+
+The trust grows with the number of different texts t that have both: 1 - 1 / t**2.  A single
+text proves no connection, since all its words stand beside the entity.
 
 A null text counts as empty.  Positions are code points, with the end exclusive.
 Everything runs as built-in column functions.  Mentions and terms are rows of their
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 from pressroom.llm.tables import read_table
 from pressroom.session import stored
 
-SUPPORT = 3
 GENERALISE = 0.8
 REMOVE = 0.95
 TERM = "term"
@@ -114,9 +115,9 @@ def _terms(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> Dat
 
 def revealing_terms(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of terms that reveal an entity which their document mentions: _id, start, end, disclosure."""
-    # No term can have more texts than its entity, so the others need no search.
+    # No term can have more texts than its entity, and a single one gives no trust.
     counted = found.groupBy("kind", "value").agg(F.count_distinct("_id").alias("n_entity"), F.count_distinct("_text").alias("texts"))
-    entities = counted.where(F.col("texts") >= SUPPORT).drop("texts")
+    entities = counted.where("texts > 1").drop("texts")
     # Stored, so that its size is known when documents are filtered by it.
     mentioned = stored(found.select("_id", "_text", "kind", "value").distinct().join(entities, ["kind", "value"]), "private-entities")
     ids = mentioned.select("_id")
@@ -128,8 +129,9 @@ def revealing_terms(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", t
     words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _BETWEEN_WORDS))
     spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     total = docs.agg(F.count(F.lit(1)).alias("n_documents"))
-    share = 1 - F.log(F.col("n_term") / F.col("n_both")) / F.log((F.col("n_documents") + 1) / F.col("n_entity"))
-    scored = both.where(F.col("texts") >= SUPPORT).join(spread, "term").join(F.broadcast(total)).withColumn("disclosure", share)
+    trust = 1 - 1 / (F.col("texts") * F.col("texts"))
+    share = 1 - F.log(F.col("n_term") / (F.col("n_both") * trust)) / F.log((F.col("n_documents") + 1) / F.col("n_entity"))
+    scored = both.where("texts > 1").join(spread, "term").join(F.broadcast(total)).withColumn("disclosure", share)
     revealing = scored.where(F.col("disclosure") >= GENERALISE).select("kind", "value", "term", "disclosure")
     told = pairs.join(revealing, ["kind", "value", "term"]).groupBy("_id", "_text", "term").agg(F.max("disclosure").alias("disclosure"))
     return terms.join(told, ["_id", "_text", "term"]).select("_id", "start", "end", "disclosure")

@@ -24,7 +24,7 @@ def test_turns_and_spans_come_back(n):
     assert [s.start for s in spans] + [len(formatted)] == [0] * (n > 0) + [s.end for s in spans] + [len(formatted)] * (n == 0)
 
 
-def test_windows_fall_back_when_turns_depend_on_their_number():
+def test_turns_that_depend_on_their_number():
     numbered = lambda turns: "<s>" + "".join(f"[{i}]{text.strip()};" for i, (_, text) in enumerate(turns))
     turns = [("user", f" t{i} ") for i in range(40)]
     formatted, spans = chat.locate_turns(turns, numbered)
@@ -39,6 +39,17 @@ def test_a_change_that_a_later_turn_undoes_is_detected():
         chat.locate_turns([("user", f"t{i}") for i in range(40)], noticed)
 
 
+def test_every_prefix_is_rendered():
+    """Also for the default template, however long the conversation is."""
+    seen = []
+    turns = made_up_turns(40)
+    with pytest.MonkeyPatch.context() as patch:
+        plain = chat.turn_template
+        patch.setattr(chat, "turn_template", lambda turns: seen.append(len(turns)) or plain(turns))
+        chat.locate_turns(turns, chat.turn_template)
+    assert {*seen} == {*range(41)}
+
+
 def test_templates_that_rewrite_history_are_detected(spark):
     last_two = lambda turns: "".join(f"{role}: {text}\n" for role, text in turns[-2:])
     rows = [(1, i, "user", f"t{i}", "x") for i in range(3)] + [(2, 0, "user", "a", "x"), (3, None, None, None, "x"), (2, 0, "user", "a", "x")]

@@ -37,6 +37,19 @@ def test_held_out_texts_and_other_evidence(spark):
     assert language.identify(frame.drop("confidence").limit(0), model).count() == 0
 
 
+def test_what_surrounds_a_text_decides_whether_it_is_in_a_known_language(spark):
+    """The same short, unclear text at a host with a known language and at one with an unknown language."""
+    rng = random.Random(8)
+    model = language.fit_trigrams(spark.createDataFrame([*texts(rng, 200, 30)], "doc_id long, text string, lang string"), "doc_id", "text", "lang")
+    rows = [(i, " ".join(rng.choices(WORDS["aa"], k=20)), "aa", "known.example") for i in range(150)]
+    rows += [(1000 + i, "".join(rng.choices("日月火水木金土漢字文語", k=30)), "xx", "foreign.example") for i in range(150)]
+    rows += [(1, "th q", "aa", "known.example"), (2, "th q", "xx", "foreign.example")]
+    frame = spark.createDataFrame([(*row, "example") for row in rows], "doc_id long, text string, declared string, host string, suffix string")
+    found = [(r.doc_id, r.accepted) for r in language.identify(frame, model).collect()]
+    assert all(accepted == (i < 1000) for i, accepted in found if i > 2)
+    assert (1, True) in found and (2, False) in found
+
+
 def test_page_evidence(spark):
     html = '<!DOCTYPE html><HTML class=a lang="DE-at"><script>var x="</p>";</script><p>Ein <b>Text</b></p><!-- no --></html>'
     pages = spark.createDataFrame([(1, "https://Www.Site.example:80/x?y", html), (2, None, None)], "page_id long, url string, html string")

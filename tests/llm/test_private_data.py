@@ -1,8 +1,11 @@
 """Personal data against a plain statement of its patterns."""
 
+import math
 import random
 import re
 
+import regex
+
 from pressroom.llm import private_data as pd_
 
 PLAIN = {
@@ -66,5 +69,43 @@ def test_revealing_terms_are_masked_anywhere_in_the_text(spark):
     assert rows[30] == "and so on, Smith or O to [EMAIL] of case 30"
 
 
+def disclosures(texts):
+    """Plain version for addresses: (document, term) -> greatest share of an address that the document mentions."""
+    words = [{*regex.findall(r"[\p{L}\p{M}\p{N}]+", t.lower())} for t in texts]
+    free = [{*regex.findall(r"[\p{L}\p{M}\p{N}]+", re.sub(PLAIN["email"], " ", t).lower())} for t in texts]
+    mentioned = [{m[0] for m in re.finditer(PLAIN["email"], t)} for t in texts]
+    found = {}
+    for entity in set().union(*mentioned):
+        own = [i for i, m in enumerate(mentioned) if entity in m]
+        for term in set().union(*(free[i] for i in own)):
+            both = [i for i in own if term in free[i]]
+            t = len({texts[i] for i in both})
+            if t > 1:
+                n_term = sum(term in w for w in words)
+                share = 1 - math.log(n_term / (len(both) * (1 - 1 / t**2))) / math.log((len(texts) + 1) / len(own))
+                for i in both:
+                    found[i, term] = max(share, found.get((i, term), -9))
+    return {key for key, share in found.items() if share >= pd_.GENERALISE}
+
+
+def test_rare_evidence_is_trusted_less(spark):
+    """Invented people: a name beside an address in two texts gives it away; words that are merely rare stay."""
+    rng = random.Random(12)
+    common = ["".join(rng.choices("aeiounrst", k=5)) for _ in range(300)]
+    rare = iter(f"rare{i}x" for i in range(10_000))
+    texts = []
+    for i in range(120):
+        words = rng.choices(common, k=60) + [next(rare), next(rare)]
+        rng.shuffle(words)
+        name, box = (("Quentinella", "quen"), ("Zorro", "zed"), ("anyone", f"box{i}"))[min(i // 2, 2)]
+        texts.append(" ".join([*words, name, "at", f"{box}@mail.example", next(rare)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pd_.private_spans(docs).collect()
+    found = {(r.doc_id, texts[r.doc_id][s.start : s.end].lower()) for r in rows for s in r.spans if s.kind == pd_.TERM}
+    assert found == disclosures(texts)
+    assert {(0, "quentinella"), (1, "quentinella"), (2, "zorro"), (3, "zorro")} <= found
+    assert not any("rare" in term or term == "anyone" for _, term in found)
+
+
 def test_empty_table(spark):
     assert pd_.private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
