@@ -16,7 +16,7 @@ from pressroom.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts that are in none of the languages of the labelled documents."""
+    """Drop texts that are in none of the languages of the labelled documents, as all evidence has it."""
     model = language.fit_trigrams(docs, "doc_id", "text", "lang")
     found = language.identify(language.document_evidence(docs).select("doc_id", "text", "declared", "host", "suffix"), model)
     rejected = found.where("not accepted").select("doc_id")
@@ -40,9 +40,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add the piece ids of each text's best segmentation as ``ids``."""
-    encoded = segmentation.segment_texts(docs, tokenizer_file(segmentation.MODEL), n=1, name="_best")
-    return encoded.withColumn("ids", F.col("_best")[0]["ids"]).drop("_best")
+    """Add the piece ids of each text's best segmentation as ``ids``.
+
+    ``margin`` tells how much more probable it is than the next one (in logarithms, null if
+    there is none), and ``exact`` whether the ids spell the text.
+    """
+    model_file = tokenizer_file(segmentation.MODEL)
+    found = F.col("_found")
+    best = segmentation.segment_texts(docs, model_file, name="_found").select(
+        *[c for c in docs.columns if c not in ("ids", "margin", "exact")],
+        found[0]["ids"].alias("ids"),
+        F.when(F.size(found) > 1, found[0]["score"] - F.try_element_at(found, F.lit(2))["score"]).alias("margin"),
+    )
+    return best.withColumn("exact", segmentation.decode(F.col("ids"), model_file) == F.coalesce("text", F.lit("")))
 
 
 STAGES = [
