@@ -147,38 +147,46 @@ def decode(ids: Column, model_file: str) -> Column:
     return spell(ids)
 
 
-def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encodes every document in ``N_BEST`` ways, and decodes each to show that nothing is lost.
+_CHECKED = {
+    "n_pieces": "long", "ids": "array<int>", "other_ids": "array<binary>", "scores": "array<double>", "decoded_sha256": "string", "exact": "boolean",
+}
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, keep: list[str], text_col: str = "text", n: int = N_BEST) -> DataFrame:
+    """Encode each text in ``n`` ways, and decode each to show that nothing is lost.
 
-    Returns the ids of the best segmentation, those of the others in ``other_ids``, and
-    the scores of all, best first.  ``decoded_sha256`` is of the text that the best one
-    spells, and ``exact`` tells whether every one spells the text itself.
+    Returns the columns ``keep`` of ``docs`` with ``ids`` of the best segmentation and their
+    number ``n_pieces``, those of the others in ``other_ids`` (packed as unsigned 32-bit
+    integers, little-endian), and the ``scores`` of all, best first.  ``decoded_sha256`` is of
+    the text that the best one spells, and ``exact`` tells whether every one spells the
+    text itself.  Columns of ``keep`` with one of these names are replaced.
     """
-    model_file = tokenizer_file(MODEL, tokenizer_dir)
+    keep = [c for c in keep if c not in _CHECKED]
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = segmenter(model_file)
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(at, _ROWS).columns)
-                paths = [segments.segment(text or "", N_BEST) for text in texts]
-                best = [found[0][1] for found in paths]
-                others = [[ids for _, ids in found[1:]] for found in paths]
+                *kept, texts = batch.slice(at, _ROWS).columns
+                texts = [text or "" for text in texts.to_pylist()]
+                paths = [segments.segment(text, n) for text in texts]
                 spelt = iter(segments.spell([ids for found in paths for _, ids in found]))
                 backs = [[next(spelt) for _ in found] for found in paths]
-                exact = [{*found} == {f" {text or ''}".encode()} for found, text in zip(backs, texts)]
-                scores = pa.array([score for found in paths for score, _ in found], pa.float64())
                 columns = [
-                    pa.array(doc_ids, pa.int64()),
-                    pa.array([len(ids) // 4 for ids in best], pa.int64()),
-                    _id_lists(best),
-                    _lists([len(rest) for rest in others], _id_lists([ids for rest in others for ids in rest])),
-                    _lists([len(found) for found in paths], scores),
+                    pa.array([len(found[0][1]) // 4 for found in paths], pa.int64()),
+                    _id_lists([found[0][1] for found in paths]),
+                    _lists([len(found) - 1 for found in paths], pa.array([ids for found in paths for _, ids in found[1:]], pa.binary())),
+                    _lists([len(found) for found in paths], pa.array([score for found in paths for score, _ in found], pa.float64())),
                     pa.array([hashlib.sha256(found[0][1:]).hexdigest() for found in backs], pa.string()),
-                    pa.array(exact, pa.bool_()),
+                    pa.array([{*found} == {f" {text}".encode()} for found, text in zip(backs, texts)], pa.bool_()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays([*kept, *columns], [*keep, *_CHECKED])
 
-    names = ["doc_id", "n_pieces", "ids", "other_ids", "scores", "decoded_sha256", "exact"]
-    schema = "doc_id long, n_pieces long, ids array<int>, other_ids array<array<int>>, scores array<double>, decoded_sha256 string, exact boolean"
-    return read_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(there_and_back, schema)
+    added = [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in _CHECKED.items()]
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("_text"))
+    return rows.mapInArrow(there_and_back, T.StructType([*rows.schema.fields[:-1], *added]))
+
+
+def document_segmentations(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The best segmentations of every document."""
+    return encode_and_decode(read_table(spark, base_dir, "documents"), tokenizer_file(MODEL, tokenizer_dir), ["doc_id"])

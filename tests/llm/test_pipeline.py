@@ -33,7 +33,7 @@ def test_stages_keep_columns_and_their_decisions_take_effect(spark):
     final = corpus_pipeline.run(spark, base)
     assert sorted(r.doc_id for r in final.collect()) == kept[3]
     assert dict(final.dtypes)["ids"] == "array<int>"
-    assert all(r.exact and r.ids and (r.margin is None or r.margin > -1e-9) for r in final.collect())
+    assert all(r.exact and r.ids and r.scores[0] > max(r.scores) - 1e-9 for r in final.collect())
 
 
 def test_empty_table(spark):

@@ -63,7 +63,7 @@ def test_all_segmentations_of_documents_are_returned_and_spell_the_text(spark):
     segmenter = segmentation.Segmenter(pieces.vocabulary(MODEL))
     for row in segmentation.document_segmentations(spark, base).collect():
         text = texts[row.doc_id] or ""
-        every = [row.ids, *row.other_ids]
+        every = [row.ids, *(np.frombuffer(ids, np.uint32).tolist() for ids in row.other_ids)]
         assert row.exact and len(every) == len(row.scores) == len({*map(tuple, every)})
         assert every == [np.frombuffer(ids, np.uint32).tolist() for _, ids in segmenter.segment(text, segmentation.N_BEST)]
         assert {*segmenter.spell([np.array(ids, np.uint32).tobytes() for ids in every])} == {f" {text}".encode()}
