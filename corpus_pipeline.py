@@ -8,7 +8,6 @@ the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pressroom.llm import exact_dedup, language, mixing, segmentation, simhash
 from pressroom.llm.tables import read_table, tokenizer_file
@@ -42,17 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add the piece ids of each text's best segmentation as ``ids``.
 
-    ``margin`` tells how much more probable it is than the next one (in logarithms, null if
-    there is none), and ``exact`` whether the ids spell the text.
+    ``scores`` has those of the next best ones as well, and ``exact`` tells whether the ids
+    spell the text.
     """
-    model_file = tokenizer_file(segmentation.MODEL)
-    found = F.col("_found")
-    best = segmentation.segment_texts(docs, model_file, name="_found").select(
-        *[c for c in docs.columns if c not in ("ids", "margin", "exact")],
-        found[0]["ids"].alias("ids"),
-        F.when(F.size(found) > 1, found[0]["score"] - F.try_element_at(found, F.lit(2))["score"]).alias("margin"),
-    )
-    return best.withColumn("exact", segmentation.decode(F.col("ids"), model_file) == F.coalesce("text", F.lit("")))
+    found = segmentation.encode_and_decode(docs, tokenizer_file(segmentation.MODEL), docs.columns)
+    return found.drop("n_pieces", "other_ids", "decoded_sha256")
 
 
 STAGES = [
