@@ -126,9 +126,11 @@ def in_layout(pages: DataFrame, layouts: DataFrame, content: Column, title: Colu
     Names match trimmed and in any case.  A page whose layout doesn't exist is its content alone.
     """
     templates = by_name(layouts.select("layout_id", "name", "pieces")).select("folded", "pieces")
-    placed = join_spread(pages.withColumn("folded", fold_term("layout")), templates, ["folded"], "left")
-    html = F.when(F.col("pieces").isNull(), content).otherwise(filled(F.col("pieces"), content, title, url, author))
-    return placed.withColumn("html", html)
+    # The content is worked out before the join, so once for each page.
+    ready = pages.withColumns({"folded": fold_term("layout"), "content": content})
+    placed = join_spread(ready, templates, ["folded"], "left")
+    html = filled(F.col("pieces"), F.col("content"), title, url, author)
+    return placed.withColumn("html", F.when(F.col("pieces").isNull(), F.col("content")).otherwise(html))
 
 
 def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None], layouts: DataFrame) -> DataFrame:
