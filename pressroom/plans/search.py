@@ -25,20 +25,26 @@ def titles(texts: DataFrame) -> DataFrame:
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every file of ``texts`` that holds a phrase in its title or body, best first.
 
-    A phrase is looked for only in files that have its rarest word.  Returns ``phrase``,
+    A phrase is looked for only in files that have its rarest part, a word or two words in a
+    row.  Returns ``phrase``,
     ``file_id``, the numbers of places ``n_title`` and ``n_body``, overlapping ones included,
     and ``rank``: by places in the title, then in the body, then by id.
     """
-    some_words = lambda text: F.explode(F.array_remove(F.array_distinct(F.split(text, " +")), ""))
-    in_files = texts.select("file_id", some_words(F.concat("title", "body")).alias("word"))
-    frequency = in_files.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+    def parts(text: Column) -> Column:
+        single = F.array_remove(F.split(text, " +"), "")
+        pairs = F.zip_with(single, F.slice(single, F.lit(2), F.size(single)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.explode(F.array_distinct(F.concat(single, F.array_compact(pairs))))
+
+    in_files = texts.select("file_id", parts(F.concat("title", "body")).alias("part"))
+    frequency = in_files.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     rarest = (
-        phrases.select("phrase", some_words(F.col("phrase")).alias("word"))
-        .join(frequency, "word")
+        phrases.select("phrase", parts(F.col("phrase")).alias("part"))
+        .join(frequency, "part")
         .groupBy("phrase")
-        .agg(F.min_by("word", F.struct("n", "word")).alias("word"))
+        .agg(F.min_by("part", F.struct("n", "part")).alias("part"))
     )
-    candidates = join_spread(in_files, rarest, ["word"]).select("file_id", "phrase")
+    candidates = join_spread(in_files, rarest, ["part"]).select("file_id", "phrase")
 
     def places(text: str) -> Column:
         # Words are letters and digits only, so a phrase is its own pattern.  Looking ahead finds overlapping places.
