@@ -133,10 +133,10 @@ def in_layout(pages: DataFrame, layouts: DataFrame, content: Column, title: Colu
     return placed.withColumn("html", F.when(F.col("pieces").isNull(), F.col("content")).otherwise(html))
 
 
-def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None], layouts: DataFrame) -> DataFrame:
-    """Every output of a site build: rendered pages, paginator pages and copied assets.
+def outputs(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None]) -> DataFrame:
+    """What a site build puts at each URL, not yet rendered: pages, paginator pages and copied assets.
 
-    ``layouts`` come from :func:`pressroom.plans.layouts.resolved`.
+    ``text`` is a page's Markdown or a paginator page's list.
     Each URL has one output.  Of several files with the same URL the smallest file id is
     rendered; a file comes before a paginator page, and both before an asset.
     """
@@ -147,9 +147,15 @@ def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values
     )
     texts = good.select("file_id", "title", "body").join(urls, "file_id").join(effective, "file_id")
     named = join_spread(texts.withColumn("handle", handle_key("page_author")), author_names(authors), ["handle"], "left")
-    pages = in_layout(
-        named, layouts, markdown_html(F.col("body")), F.col("title"), F.col("url"), F.coalesce("author_name", "page_author")
-    ).select("url", F.lit("page").alias("kind"), F.col("file_id").alias("source_id"), "layout", "html")
+    pages = named.select(
+        "url",
+        F.lit("page").alias("kind"),
+        F.col("file_id").alias("source_id"),
+        "layout",
+        "title",
+        F.coalesce("author_name", "page_author").alias("author"),
+        F.col("body").alias("text"),
+    )
     listing = (
         paginate(good, config.int_setting(values, "paginate", 10))
         .join(urls, "file_id")
@@ -164,27 +170,35 @@ def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values
         ),
     )
     page_path = F.replace(F.lit(values.get("paginate_path") or "/page:num/"), F.lit(":num"), F.col("page").cast("string"))
-    listed = F.concat(F.lit("<ul>\n"), F.array_join(items, "\n"), F.lit("\n</ul>"))
-    lists = listing.select(
+    paginators = listing.select(
         F.when(F.col("page") == 1, F.lit("/")).otherwise(page_path).alias("url"),
         F.lit("paginator").alias("kind"),
         F.col("page").cast("bigint").alias("source_id"),
         F.lit("home").alias("layout"),
-        listed.alias("list"),
+        F.concat(F.lit("<ul>\n"), F.array_join(items, "\n"), F.lit("\n</ul>")).alias("text"),
     ).join(urls, "url", "left_anti")
-    nothing = F.lit(None).cast("string")
-    paginators = in_layout(lists, layouts, F.col("list"), nothing, F.col("url"), nothing).select("url", "kind", "source_id", "layout", "html")
     assets = manifest(asset_files, config.list_setting(values, "exclude")).select(
         F.concat(F.lit("/"), F.col("path")).alias("url"),
         F.lit("asset").alias("kind"),
         F.col("asset_id").alias("source_id"),
-        F.lit(None).cast("string").alias("layout"),
-        F.lit(None).cast("string").alias("html"),
         F.col("byte_size").alias("bytes"),
     )
     assets = assets.join(urls.select("url").unionByName(paginators.select("url")), "url", "left_anti")
-    rendered = pages.unionByName(paginators).withColumn("bytes", F.octet_length("html").cast("bigint"))
-    return rendered.unionByName(assets)
+    return pages.unionByName(paginators, allowMissingColumns=True).unionByName(assets, allowMissingColumns=True)
+
+
+def rendered(found: DataFrame, layouts: DataFrame) -> DataFrame:
+    """:func:`outputs` with their HTML.  ``layouts`` come from :func:`pressroom.plans.layouts.resolved`."""
+    columns = ["url", "kind", "source_id", "layout", "html"]
+    content = F.when(F.col("kind") == "page", markdown_html(F.col("text"))).otherwise(F.col("text"))
+    pages = in_layout(found.where("kind != 'asset'"), layouts, content, F.col("title"), F.col("url"), F.col("author")).select(*columns)
+    assets = found.where("kind = 'asset'").withColumn("html", F.lit(None).cast("string")).select(*columns, "bytes")
+    return pages.withColumn("bytes", F.octet_length("html").cast("bigint")).unionByName(assets)
+
+
+def render(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None], layouts: DataFrame) -> DataFrame:
+    """Every output of a site build: rendered pages, paginator pages and copied assets."""
+    return rendered(outputs(parsed, authors, asset_files, values), layouts)
 
 
 # ---- jobs ----------------------------------------------------------------------------
