@@ -106,7 +106,7 @@ def batch_hourly_report(source_files: DataFrame) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------
 
 
-def _table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scan table as a stream, whether it is one file or a folder of files."""
     return scan_stream(spark, f"{base_dir.rstrip('/')}/source_files.[p]arquet", glob=None)
 
@@ -114,7 +114,7 @@ def _table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_scan_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the scan table of ``base_dir`` into a current-files table and return it; a rerun reads new files only."""
     run = progress_folder(spark, "stream_scan_ingest", table_path(base_dir, "source_files"))
-    q = ingest_stream(_table_stream(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
+    q = ingest_stream(table_stream(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
     return VersionedTable(spark, f"{run}/table").read().select(*STREAM_COLUMNS)
 
@@ -122,6 +122,6 @@ def stream_scan_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_scan_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the scan table of ``base_dir`` through the hourly counter and return the report."""
     run = progress_folder(spark, "streaming_scan_rate", table_path(base_dir, "source_files"))
-    q = scan_rate_stream(_table_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint")
+    q = scan_rate_stream(table_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint")
     q.awaitTermination()
     return hourly_report(spark.read.parquet(f"{run}/log"))
