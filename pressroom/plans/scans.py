@@ -25,8 +25,9 @@ from pressroom.operators.current import (
     row_fingerprint,
 )
 from pressroom.operators.versioned import VersionedTable
-from pressroom.session import run_folder
+from pressroom.session import lasting_folder
 from pressroom.sources import SiteTables
+from pressroom.sources.tables import table_path
 
 MERGE_CUTOFF = dt.datetime(2026, 7, 15, tzinfo=dt.timezone.utc)
 CURRENT_COLUMNS = SOURCE_COLUMNS
@@ -37,11 +38,6 @@ def ingest(source_files: DataFrame) -> DataFrame:
     return current_with_versions(source_files).select(*SOURCE_COLUMNS, "n_versions")
 
 
-def write_current_table(current: DataFrame, path: str) -> None:
-    """Store the current-files table in a new folder.  The rows depend on the input alone."""
-    current.repartition("file_id").sortWithinPartitions("file_id").write.parquet(path)
-
-
 # Plain SQL statements of two scan reports over a view named source_files (DuckDB dialect).
 
 SCAN_DUPLICATES_REPORT_SQL = """
@@ -158,10 +154,11 @@ def merge_base(earlier: DataFrame) -> DataFrame:
 
 
 def ingest_source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Derive and store the current-files table, then return the stored table."""
-    out = run_folder(spark, "current_files")
-    write_current_table(ingest(SiteTables(spark, base_dir).source_files), out)
-    return spark.read.parquet(out)
+    """Derive the current-files table, commit it and return it; every run over an input writes the same table."""
+    table = VersionedTable(spark, lasting_folder(spark, "current_files", table_path(base_dir, "source_files")))
+    current = ingest(SiteTables(spark, base_dir).source_files)
+    table.commit(current.repartition("file_id").sortWithinPartitions("file_id"), "scan")
+    return table.read()
 
 
 def scan_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,9 +175,13 @@ def encoding_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_scan_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the scans before the cutoff as the current-files table, then merge
-    the later scans into it as a new committed version."""
+    the later scans into it as a new committed version.
+
+    Every run over an input uses the same table and starts from the earlier scans, so
+    a rerun, also after a stop between the two steps, ends with the same rows.
+    """
     earlier, later = split_at(SiteTables(spark, base_dir).source_files, MERGE_CUTOFF)
-    table = VersionedTable(spark, run_folder(spark, "current_files_merge"))
+    table = VersionedTable(spark, lasting_folder(spark, "current_files_merge", table_path(base_dir, "source_files")))
     table.commit(merge_base(earlier), "base")
     merged = merge_into(table, later, "scans since cutoff")
     return merged.select("file_id", "path", "raw_text", "scanned_at", "action")

@@ -106,8 +106,14 @@ def output_urls(published: DataFrame, values: dict[str, str | None]) -> DataFram
     )
 
 
+def served_files(urls: DataFrame) -> DataFrame:
+    """The file behind each URL: of several with the same URL, the one with the smallest id."""
+    return urls.groupBy("url").agg(F.min("file_id").alias("file_id"))
+
+
 def sitemap(urls: DataFrame, current: DataFrame, site_url: str) -> DataFrame:
-    return urls.join(current.select("file_id", "modified_at", "scanned_at"), "file_id").select(
+    """One entry per URL, with the last change of the file behind it."""
+    return served_files(urls).join(current.select("file_id", "modified_at", "scanned_at"), "file_id").select(
         F.concat(F.lit(site_url.rstrip("/")), F.col("url")).alias("loc"),
         "file_id",
         F.coalesce("modified_at", "scanned_at").alias("lastmod"),
@@ -141,7 +147,7 @@ def outputs(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, value
     rendered; a file comes before a paginator page, and both before an asset.
     """
     good = publishable(parsed, quarantine(parsed))
-    urls = output_urls(good, values).groupBy("url").agg(F.min("file_id").alias("file_id"))
+    urls = served_files(output_urls(good, values))
     effective = with_defaults(parsed, config.scoped_defaults(values)).select(
         "file_id", "layout", F.col("author").alias("page_author")
     )
@@ -224,7 +230,8 @@ def sitemap_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     values = config.base_values(t.site_settings)
     prod = {r["key"]: r["value"] for r in config.resolve(t.site_settings, ("prod",)).collect()}
     site_url = (prod.get("url") or "").strip() + (prod.get("baseurl") or "").strip()
-    return sitemap(output_urls(published_of(t.parsed), values), t.current, site_url)
+    rendered_files = publishable(t.parsed, quarantine(t.parsed))
+    return sitemap(output_urls(rendered_files, values), t.current, site_url)
 
 
 def render_site(spark: SparkSession, base_dir: str) -> DataFrame:

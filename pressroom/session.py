@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,6 +61,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder under the work root that all runs of ``job`` over the input ``path`` share."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 from pressroom.operators.versioned import VersionedTable
-from pressroom.session import work_root
+from pressroom.session import lasting_folder
 
 
 def progress_folder(spark: SparkSession, job: str, path: str) -> str:
@@ -18,7 +17,7 @@ def progress_folder(spark: SparkSession, job: str, path: str) -> str:
     have arrived since.  Where a file of an earlier run was replaced or removed, what was
     computed from it no longer holds, and the job gets a new folder.
     """
-    root = f"{work_root(spark)}/{job}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    root = lasting_folder(spark, job, path)
     files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     seen = VersionedTable(spark, f"{root}/files")
     before = seen.read()
