@@ -135,7 +135,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
                     scores = _scores(_whole(pair.q_vectors, pair.length), _whole(pair.vectors, pair.length))
                     yield use(pair, scores, query_ids, query_ids[:, None] != ids, ids)
 
-        return known.join(salted, ["salt", "length"]).mapInPandas(run, schema)
+        # Never as a broadcast: the copies of the query blocks are many times larger than the stored blocks.
+        return known.join(salted.hint("merge"), ["salt", "length"]).mapInPandas(run, schema)
 
     bits = min(64, int(2 * (largest or 0) ** 2 * (length or 0) + 2).bit_length())
     low, state = -(1 << (bits - 1)), None

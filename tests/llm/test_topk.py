@@ -34,3 +34,10 @@ def test_matches_brute_force_with_ties_and_odd_vectors(spark, monkeypatch, scale
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_topk.top_k(frame, frame).count() == 0
+
+
+def test_query_blocks_are_not_broadcast(spark):
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    plan = vector_topk.top_k(frame, frame.where("vec_id % 10 = 0"), k=3)._jdf.queryExecution().executedPlan().toString()
+    scored = [line for line in plan.splitlines() if "Join" in line and "salt" in line]
+    assert scored and not any("Broadcast" in line for line in scored)
