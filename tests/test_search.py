@@ -52,3 +52,12 @@ def test_overlaps_and_borders(spark):
 def test_no_files(spark):
     texts = search.searchable(spark.createDataFrame([], "file_id long, title string, body string"))
     assert search.find_phrases(texts, search.titles(texts)).count() == 0
+
+
+def test_only_whole_phrases_are_joined(spark):
+    """Titles that share all pairs of words with many files cost no comparison with these files."""
+    names = [f"{a} {b} {c}" for a in "abcdefg" for b in "abcdefg" for c in "abcdefg"]
+    texts = search.searchable(spark.createDataFrame([(i, name, "") for i, name in enumerate(names)], "file_id long, title string, body string"))
+    found = search.find_phrases(texts, search.titles(texts))
+    assert {(r.phrase, r.file_id) for r in found.collect()} == {(name, i) for i, name in enumerate(names)}
+    assert search.phrase_hits(texts, search.titles(texts)).count() == len(names)
