@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions import dates
@@ -60,10 +60,10 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Files a build cannot trust, one row per (file, reason)."""
+def quarantine_reasons() -> Column:
+    """Why a build cannot trust a parsed file; empty for good files."""
     ok = F.col("status") == "ok"
-    reasons = F.array_compact(
+    return F.array_compact(
         F.array(
             F.when(F.col("status") == "unclosed", F.lit("unclosed_front_matter")),
             F.when(ok & F.col("has_tab_line"), F.lit("tab_indent")),
@@ -76,7 +76,11 @@ def quarantine(parsed: DataFrame) -> DataFrame:
             ),
         )
     )
-    return parsed.select("file_id", "path", F.explode(reasons).alias("reason"))
+
+
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """Files a build cannot trust, one row per (file, reason)."""
+    return parsed.select("file_id", "path", F.explode(quarantine_reasons()).alias("reason"))
 
 
 def publishable(parsed: DataFrame, quarantined: DataFrame) -> DataFrame:

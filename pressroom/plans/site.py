@@ -139,14 +139,17 @@ def in_layout(pages: DataFrame, layouts: DataFrame, content: Column, title: Colu
     return placed.withColumn("html", F.when(F.col("pieces").isNull(), F.col("content")).otherwise(html))
 
 
-def outputs(parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None]) -> DataFrame:
+def outputs(
+    parsed: DataFrame, authors: DataFrame, asset_files: DataFrame, values: dict[str, str | None], quarantined: DataFrame | None = None
+) -> DataFrame:
     """What a site build puts at each URL, not yet rendered: pages, paginator pages and copied assets.
 
-    ``text`` is a page's Markdown or a paginator page's list.
+    ``text`` is a page's Markdown or a paginator page's list.  ``quarantined`` has the files
+    that must not be rendered, if they are known already.
     Each URL has one output.  Of several files with the same URL the smallest file id is
     rendered; a file comes before a paginator page, and both before an asset.
     """
-    good = publishable(parsed, quarantine(parsed))
+    good = publishable(parsed, quarantine(parsed) if quarantined is None else quarantined)
     urls = served_files(output_urls(good, values))
     effective = with_defaults(parsed, config.scoped_defaults(values)).select(
         "file_id", "layout", F.col("author").alias("page_author")
