@@ -190,19 +190,20 @@ def distinct_words(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def inverted_index(published: DataFrame) -> DataFrame:
     """(word, file) postings with term frequency over title and body.
 
-    Grouping by (file_id, word) keeps the current-files partitioning on
-    file_id, so the count runs without another shuffle.
+    A file's words are sorted, so equal ones stand together and are counted within the
+    file's row.  A task therefore holds the words of one file, not of all its files.
     """
-    tokens = F.concat(
-        F.transform(words(F.coalesce(F.col("title"), F.lit(""))), lambda w: F.struct(w.alias("w"), F.lit(True).alias("t"))),
-        F.transform(words("body"), lambda w: F.struct(w.alias("w"), F.lit(False).alias("t"))),
-    )
-    return (
-        published.select("file_id", F.explode(tokens).alias("x"))
-        .groupBy("file_id", F.col("x.w").alias("word"))
-        .agg(F.count(F.lit(1)).alias("tf"), F.max("x.t").alias("in_title"))
-        .select("word", "file_id", "tf", "in_title")
-    )
+    listed = published.select("file_id", words(F.coalesce("title", F.lit(""))).alias("in_title"), words("body").alias("in_body"))
+    listed = listed.select("file_id", "in_title", F.sort_array(F.concat("in_title", "in_body")).alias("w")).where(F.size("w") > 0)
+    w, starts = F.col("w"), F.col("starts")
+    begins = lambda at: (at == 0) | (F.get(w, at) != F.get(w, at - 1))
+    runs = listed.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(w) - 1), begins))
+
+    def posting(start: Column, place: Column) -> Column:
+        word, end = F.get(w, start), F.coalesce(F.get(starts, place + 1), F.size(w))
+        return F.struct(word.alias("word"), (end - start).cast("long").alias("tf"), F.array_contains("in_title", word).alias("in_title"))
+
+    return runs.select("file_id", F.explode(F.transform(starts, posting)).alias("x")).select("x.word", "file_id", "x.tf", "x.in_title")
 
 
 # ---- files and folders ---------------------------------------------------------------
