@@ -122,7 +122,9 @@ def tag_suggestions(published: DataFrame, k: int = SUGGESTED_TAGS) -> DataFrame:
     tags; otherwise the score is the tag's share of training files.
     """
     spark = published.sparkSession
-    labelled = file_tags(published)
+    # Read many times below; without the copy, every pass would parse all files again.
+    published = stored(published.select("file_id", "tags", "body"), "tag-texts")
+    labelled = stored(file_tags(published), "file-tags")
     tagged_ids = labelled.select("file_id").distinct()
     train_tags = labelled.where(_is_training(F.col("file_id")))
     # Stored, so that its size is known when bodies are filtered by it.
@@ -131,12 +133,13 @@ def tag_suggestions(published: DataFrame, k: int = SUGGESTED_TAGS) -> DataFrame:
     common = [r["tag"] for r in freq.orderBy(F.col("n_tag").desc(), F.col("tag").asc()).limit(k).collect()]
     if not common:
         return spark.createDataFrame([], "file_id bigint, tag string, score double, rank int")
-    occurrences = (
+    occurrences = stored(
         published.join(tagged_ids, "file_id", "left_semi")
         .select("file_id", F.explode(words("body")).alias("word"))
         .join(freq.select(F.col("tag").alias("word")), "word", "left_semi")
         .groupBy("file_id", "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
+        .agg(F.count(F.lit(1)).alias("tf")),
+        "tag-words",
     )
     n_docs = F.lit(float(tagged_ids.count()))
     spread = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
