@@ -42,6 +42,7 @@ TOPICS = 20
 SKETCH_FEATURES = 1 << 20
 SKETCH_PLACES = 4
 SKETCH_SIZE = 256
+SKETCH_FILES = 128
 LSI_DIMENSIONS = 32
 RELATED_POSTS = 10
 # Vectors that are compared with as many others at a time.
@@ -229,8 +230,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     factors = np.random.default_rng(SEED).integers(1 << 63, size=(2, SKETCH_PLACES), dtype=np.uint64) | np.uint64(1)
     size = SKETCH_SIZE
 
-    @F.pandas_udf("array<double>")
-    def sketch(words: pd.Series, weights: pd.Series) -> pd.Series:
+    def sketched(words: pd.Series, weights: pd.Series) -> np.ndarray:
         row = np.repeat(np.arange(len(words)), [len(w) for w in words])
         mixed = np.concatenate([*words, []]).astype(np.uint64)[:, None] * factors[0] + factors[1]
         place = row[:, None] * size + (mixed >> np.uint64(40)).astype(np.int64) % size
@@ -238,7 +238,13 @@ def sketches(docs: DataFrame) -> DataFrame:
         sums = np.bincount(place.ravel(), (sign * np.concatenate([*weights, []])[:, None]).ravel(), len(words) * size)
         sums = sums.reshape(len(words), size)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
-        return pd.Series(list(sums / np.where(length > 0, length, 1.0)))
+        return sums / np.where(length > 0, length, 1.0)
+
+    @F.pandas_udf("array<double>")
+    def sketch(words: pd.Series, weights: pd.Series) -> pd.Series:
+        # A few files at a time: each of their words takes some hundred bytes.
+        parts = [slice(at, at + SKETCH_FILES) for at in range(0, len(words), SKETCH_FILES)]
+        return pd.Series([row for part in parts for row in sketched(words.iloc[part], weights.iloc[part])], dtype=object)
 
     tf, tfidf = F.unwrap_udt("tf"), F.unwrap_udt("tfidf")
     weights = F.zip_with(tf["values"], tfidf["values"], lambda a, b: a + b)
