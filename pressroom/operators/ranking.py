@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pressroom.session import stored
 
+PARTITION_BYTES = 32 << 20
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -31,6 +32,12 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def text_partitions(df: DataFrame, text_col: str, size: int = PARTITION_BYTES) -> int:
+    """So many partitions that each gets about ``size`` bytes of ``text_col``, but not fewer than usual."""
+    total = df.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    return max(_partitions(df), -(-total // size))
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -13,7 +13,7 @@ from pressroom.functions.text import BOM, is_blank, trim_ws
 from pressroom.operators.current import latest_per_file
 from pressroom.operators.front_matter import CLOSED_BLOCK, FIELD_LINE
 from pressroom.operators.line_changes import changes
-from pressroom.operators.ranking import join_spread, rank_within
+from pressroom.operators.ranking import join_spread, rank_within, text_partitions
 from pressroom.session import stored
 from pressroom.sources import SiteTables
 from pressroom.sources.tables import read_table
@@ -79,12 +79,17 @@ def version_history(source_files: DataFrame) -> DataFrame:
 
     A version starts where text or path differ from the scan before.  Scans are
     numbered per file in range partitions and compared with their predecessor by
-    number, so a file with very many scans is spread over many tasks.
+    number, so a file with very many scans is spread over many tasks.  Texts are
+    compared in partitions of a fixed size, and go past the versions instead of being
+    sorted with them, so a task's memory doesn't grow with the table.
     """
     content = F.sha2(F.to_json(F.struct("path", "raw_text")), 256)
-    scans = source_files.select("file_id", "scanned_at", "modified_at", "raw_text", "path").distinct()
+    scans = source_files.select("file_id", "scanned_at", "modified_at", "raw_text", "path")
+    partitions = text_partitions(scans, "raw_text")
+    # Partitioned like this, equal rows are together already.
+    scans = scans.repartition(partitions, "file_id", "scanned_at").distinct()
     order = [F.col("scanned_at"), F.col("modified_at").asc_nulls_first(), F.col("raw_text"), F.col("path")]
-    scans = rank_within(scans.withColumn("content", content), ["file_id"], order, name="position")
+    scans = rank_within(scans.withColumn("content", content), ["file_id"], order, name="position", partitions=partitions)
     previous = scans.select(
         "file_id", (F.col("position") + 1).alias("position"), F.col("content").alias("old"), F.col("scanned_at").alias("old_time")
     )
@@ -104,6 +109,7 @@ def version_history(source_files: DataFrame) -> DataFrame:
     last_steps = steps.groupBy("file_id").agg(F.max("step").alias("last_step"))
     return (
         join_spread(versions.join(following, ["file_id", "version"], "left"), last_steps, ["file_id"])
+        .hint("shuffle_hash")
         .join(scans.select("file_id", "position", "path", "raw_text"), ["file_id", "position"])
         .select(
             "file_id",
