@@ -38,6 +38,33 @@ def text_partitions(df: DataFrame, text_col: str, size: int = PARTITION_BYTES) -
     return max(_partitions(df), -(-total // size))
 
 
+def stored_in_order(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Store the rows sorted by group and ``order`` in range partitions, each with a unique number ``_row``."""
+    n = partitions or _partitions(df)
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    s = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    return stored(s, "ranking")
+
+
+def number_within(rows: DataFrame, group_cols: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add the 1-based position ``name`` of each row within its group to rows of :func:`stored_in_order`.
+
+    Rows are joined to a summary that can be as long as the table.  Select few columns first,
+    and fetch wide ones by ``_row`` once it is known which rows need them.
+    """
+    s = rows.withColumn("_pid", F.shiftright("_row", _LOCAL_BITS)).withColumn("_idx", F.col("_row").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    # One row per (partition, group): how many rows and where the group starts.
+    summary = s.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    before = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    summary = summary.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = s.join(summary, ["_pid", *group_cols], "inner") if group_cols else s.join(summary, "_pid")
+    return joined.withColumn(name, (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint")).drop(
+        "_pid", "_idx", "_first", "_before"
+    )
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -51,27 +78,7 @@ def rank_within(
     key) for the numbers to be deterministic.  With no ``group_cols`` the
     position is global.
     """
-    n = partitions or _partitions(df)
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    s = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mid")
-    )
-    s = stored(s, "ranking")
-    # One row per (partition, group): how many rows and where the group starts.
-    summary = s.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    before = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    summary = summary.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = s.join(summary, ["_pid", *group_cols], "inner") if group_cols else s.join(summary, "_pid")
-    return joined.withColumn(name, (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint")).drop(
-        "_pid", "_idx", "_first", "_before"
-    )
+    return number_within(stored_in_order(df, group_cols, order, partitions), group_cols, name).drop("_row")
 
 
 def top_k(

@@ -13,7 +13,7 @@ from pressroom.functions.text import BOM, is_blank, trim_ws
 from pressroom.operators.current import latest_per_file
 from pressroom.operators.front_matter import CLOSED_BLOCK, FIELD_LINE
 from pressroom.operators.line_changes import changes
-from pressroom.operators.ranking import join_spread, rank_within, text_partitions
+from pressroom.operators.ranking import number_within, rank_within, stored_in_order, text_partitions
 from pressroom.session import stored
 from pressroom.sources import SiteTables
 from pressroom.sources.tables import read_table
@@ -79,9 +79,9 @@ def version_history(source_files: DataFrame) -> DataFrame:
 
     A version starts where text or path differ from the scan before.  Scans are
     numbered per file in range partitions and compared with their predecessor by
-    number, so a file with very many scans is spread over many tasks.  Texts are
-    compared in partitions of a fixed size, and go past the versions instead of being
-    sorted with them, so a task's memory doesn't grow with the table.
+    number, so a file with very many scans is spread over many tasks.  Versions are
+    found without the texts, which join them at the end.  Wherever texts are moved,
+    partitions have a fixed size, so a task's memory doesn't grow with the table.
     """
     content = F.sha2(F.to_json(F.struct("path", "raw_text")), 256)
     scans = source_files.select("file_id", "scanned_at", "modified_at", "raw_text", "path")
@@ -89,16 +89,16 @@ def version_history(source_files: DataFrame) -> DataFrame:
     # Partitioned like this, equal rows are together already.
     scans = scans.repartition(partitions, "file_id", "scanned_at").distinct()
     order = [F.col("scanned_at"), F.col("modified_at").asc_nulls_first(), F.col("raw_text"), F.col("path")]
-    scans = rank_within(scans.withColumn("content", content), ["file_id"], order, name="position", partitions=partitions)
+    rows = stored_in_order(scans.withColumn("content", content), ["file_id"], order, partitions).withColumn("scan", F.col("_row"))
+    scans = number_within(rows.select("_row", "scan", "file_id", "scanned_at", "content"), ["file_id"], name="position")
     previous = scans.select(
         "file_id", (F.col("position") + 1).alias("position"), F.col("content").alias("old"), F.col("scanned_at").alias("old_time")
     )
     starts = F.col("old").isNull() | (F.col("old") != F.col("content"))
     # Rows that start a version or bring a new scan time; a version's scans are its share of them.
     steps = (
-        scans.select("file_id", "position", "content", "scanned_at")
-        .join(previous, ["file_id", "position"], "left")
-        .select("file_id", "position", "scanned_at", starts.alias("starts"), (F.col("scanned_at") != F.col("old_time")).alias("new_time"))
+        scans.join(previous, ["file_id", "position"], "left")
+        .select("file_id", "position", "scan", "scanned_at", starts.alias("starts"), (F.col("scanned_at") != F.col("old_time")).alias("new_time"))
         .where("starts or new_time")
     )
     steps = rank_within(steps, ["file_id"], [F.col("position")], name="step")
@@ -106,11 +106,15 @@ def version_history(source_files: DataFrame) -> DataFrame:
     following = versions.select(
         "file_id", (F.col("version") - 1).alias("version"), F.col("scanned_at").alias("valid_to"), F.col("step").alias("next_step")
     )
-    last_steps = steps.groupBy("file_id").agg(F.max("step").alias("last_step"))
+    # What follows each file's last version.
+    ends = steps.groupBy("file_id").agg(
+        F.count_if("starts").alias("version"), F.lit(None).cast("timestamp").alias("valid_to"), (F.max("step") + 1).alias("next_step")
+    )
     return (
-        join_spread(versions.join(following, ["file_id", "version"], "left"), last_steps, ["file_id"])
+        versions.join(following.unionByName(ends), ["file_id", "version"])
+        .repartition(partitions, "scan")
         .hint("shuffle_hash")
-        .join(scans.select("file_id", "position", "path", "raw_text"), ["file_id", "position"])
+        .join(rows.select("scan", "path", "raw_text").repartition(partitions, "scan"), "scan")
         .select(
             "file_id",
             F.col("version").cast("int").alias("version"),
@@ -118,7 +122,7 @@ def version_history(source_files: DataFrame) -> DataFrame:
             "raw_text",
             F.col("scanned_at").alias("valid_from"),
             "valid_to",
-            (F.coalesce("next_step", F.col("last_step") + 1) - F.col("step")).alias("n_scans"),
+            (F.col("next_step") - F.col("step")).alias("n_scans"),
         )
     )
 
@@ -130,7 +134,7 @@ def line_changes(history: DataFrame) -> DataFrame:
     """What each version changed in the lines of the version before it, with the fewest lines possible.
 
     ``history`` comes from :func:`version_history`.  First versions give no row.  Only files
-    with several versions send their texts to the comparison.
+    with several versions send their texts to the comparison, in partitions of a fixed size.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +142,10 @@ def line_changes(history: DataFrame) -> DataFrame:
             found = pa.array([changes(old.as_py(), new.as_py()) for old, new in zip(batch["old"], batch["new"])], _CHANGES)
             yield pa.RecordBatch.from_arrays([batch["file_id"], batch["version"], found], names=["file_id", "version", "changes"])
 
+    partitions = text_partitions(history.where("version > 1 or valid_to is not null"), "raw_text")
     later = history.where("version > 1").select("file_id", "version", F.col("raw_text").alias("new"))
     earlier = history.where("valid_to is not null").select("file_id", (F.col("version") + 1).alias("version"), F.col("raw_text").alias("old"))
+    later, earlier = [texts.repartition(partitions, "file_id", "version") for texts in (later, earlier)]
     compared = later.join(earlier, ["file_id", "version"]).select("file_id", "version", "old", "new").mapInArrow(
         compare, "file_id long, version int, changes array<struct<at: int, removed: int, added: array<string>>>"
     )

@@ -1,7 +1,17 @@
 """Jobs over long texts keep a task's memory independent of the table's size."""
 
+import datetime as dt
+
 from pressroom.operators.ranking import text_partitions
-from pressroom.plans import content
+from pressroom.plans import content, source_tree
+from pressroom.sources.tables import SOURCE_FILES
+
+DAY = dt.datetime(2026, 7, 1)
+
+
+def scans_of(spark, rows):
+    """Scan rows (file_id, path, raw_text, days after DAY) as a table."""
+    return spark.createDataFrame([(i, path, "", text, None, None, DAY + dt.timedelta(days)) for i, path, text, days in rows], SOURCE_FILES)
 
 
 def test_word_index_needs_no_table_of_all_words(spark):
@@ -15,3 +25,12 @@ def test_more_text_gets_more_partitions(spark):
     texts = spark.range(100).selectExpr("repeat('x', 1000) AS text")
     assert text_partitions(texts, "text", size=1000) == 100
     assert text_partitions(texts.limit(0), "text") == 8
+
+
+def test_history_and_changes_move_texts_in_partitions_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(source_tree, "text_partitions", lambda *_: 23)
+    history = source_tree.version_history(scans_of(spark, [(1, "a.md", "x\n", 0), (1, "a.md", "y\n", 1), (2, "b.md", "z\n", 0)]))
+    assert history.rdd.getNumPartitions() == 23
+    changed = source_tree.line_changes(history)
+    assert changed.rdd.getNumPartitions() == 23
+    assert [tuple(row)[:4] for row in changed.collect()] == [(1, 2, 1, 1)]
