@@ -39,6 +39,8 @@ def linked_changes(history: DataFrame, asset_files: DataFrame) -> DataFrame:
         .withColumn("kind", F.lit("asset"))
     )
     linked = content.unionByName(assets).join(targets.select("target").distinct(), "target", "left_semi")
+    # Most targets never change, and a version's time is cut into many blocks for each one that is left.
+    targets = targets.join(linked.select("target").distinct(), "target", "left_semi")
     # While a version is live, its file can change only at the moment the version starts.
     own = edits.select("file_id", "target", F.col("changed_at").alias("valid_from"), F.lit(1).alias("own"))
     found = join_points(targets.join(own, ["file_id", "target", "valid_from"], "left"), linked, ["target"], "valid_from", "valid_to", "changed_at")

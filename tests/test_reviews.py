@@ -5,6 +5,7 @@ import os
 import random
 
 from pressroom.operators.intervals import join_points
+from pressroom.plans import reviews
 from pressroom.plans.reviews import linked_changes
 from pressroom.sources.tables import ASSET_FILES
 
@@ -64,3 +65,17 @@ def test_changes_behind_links(spark):
     assert len(found) > 50
     assert {tuple(r)[:5]: r.n_changed for r in found} == plain_changes(history, assets)
     assert len(found) == len({tuple(r)[:5] for r in found})
+
+
+def test_only_targets_that_changed_are_compared_in_time(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(reviews, "join_points", lambda intervals, *rest: compared.extend(r.target for r in intervals.collect()) or join_points(intervals, *rest))
+    start = dt.datetime(2026, 7, 1)
+    history = [(1, 1, "a.md", "[x](/img/p.png) [x](/img/q.png) [x](/never/)", start, None)]
+    assets = [(1, "img/p.png", start + DAY), (2, "img/q.png", None)]
+    found = linked_changes(
+        spark.createDataFrame(history, "file_id long, version int, path string, raw_text string, valid_from timestamp, valid_to timestamp"),
+        spark.createDataFrame([(i, path, None, 1, None, None, "h", at) for i, path, at in assets], ASSET_FILES),
+    )
+    assert [(r.target, r.n_changed) for r in found.collect()] == [("img/p.png", 1)]
+    assert compared == ["img/p.png"]
