@@ -74,9 +74,11 @@ def repairs(current: DataFrame) -> DataFrame:
 # ---- history -------------------------------------------------------------------------
 
 
-def version_history(source_files: DataFrame) -> DataFrame:
+def version_history(source_files: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Every version of each file with the time from which and until which it was valid.
 
+    ``files`` holds the ``file_id`` of the files wanted, if not all.
+
     A version starts where text or path differ from the scan before.  Scans are
     numbered per file in range partitions and compared with their predecessor by
     number, so a file with very many scans is spread over many tasks.  Versions are
@@ -84,10 +86,14 @@ def version_history(source_files: DataFrame) -> DataFrame:
     partitions have a fixed size, so a task's memory doesn't grow with the table.
     """
     content = F.sha2(F.to_json(F.struct("path", "raw_text")), 256)
-    scans = source_files.select("file_id", "scanned_at", "modified_at", "raw_text", "path")
+    scans = source_files.select("file_id", F.xxhash64("scanned_at").alias("moment"), "scanned_at", "modified_at", "raw_text", "path")
     partitions = text_partitions(scans, "raw_text")
-    # Partitioned like this, equal rows are together already.
-    scans = scans.repartition(partitions, "file_id", "scanned_at").distinct()
+    # Partitioned like this, equal rows are together already, and the scans wanted are found without moving texts again.
+    spread = scans.repartition(partitions, "file_id", "moment")
+    if files is not None:
+        wanted = scans.select("file_id", "moment").join(files, "file_id", "left_semi").repartition(partitions, "file_id", "moment").distinct()
+        spread = spread.join(wanted, ["file_id", "moment"], "left_semi")
+    scans = spread.distinct().drop("moment")
     order = [F.col("scanned_at"), F.col("modified_at").asc_nulls_first(), F.col("raw_text"), F.col("path")]
     rows = stored_in_order(scans.withColumn("content", content), ["file_id"], order, partitions).withColumn("scan", F.col("_row"))
     scans = number_within(rows.select("_row", "scan", "file_id", "scanned_at", "content"), ["file_id"], name="position")

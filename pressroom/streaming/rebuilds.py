@@ -50,8 +50,8 @@ def rebuild_stream(stream: DataFrame, folder: str, quiet: dt.timedelta = QUIET,
         spark = batch.sparkSession
         batch.select("file_id", "path", "raw_text", "modified_at", "scanned_at").write.mode("append").parquet(f"{folder}/scans")
         touched = batch.select("file_id").distinct()
-        scans = spark.read.schema(SOURCE_FILES).parquet(f"{folder}/scans").join(touched, "file_id", "left_semi")
-        events = rebuild_events(version_history(scans), quiet)
+        scans = spark.read.schema(SOURCE_FILES).parquet(f"{folder}/scans")
+        events = rebuild_events(version_history(scans, touched), quiet)
         table = VersionedTable(spark, f"{folder}/events")
         known = table.read()
         if known is not None:

@@ -34,3 +34,18 @@ def test_history_and_changes_move_texts_in_partitions_of_a_fixed_size(spark, mon
     changed = source_tree.line_changes(history)
     assert changed.rdd.getNumPartitions() == 23
     assert [tuple(row)[:4] for row in changed.collect()] == [(1, 2, 1, 1)]
+
+
+def test_scans_of_wanted_files_are_found_in_partitions_of_a_fixed_size(spark, monkeypatch):
+    found_in, store = [], source_tree.stored_in_order
+    monkeypatch.setattr(source_tree, "text_partitions", lambda *_: 23)
+    monkeypatch.setattr(source_tree, "stored_in_order", lambda df, *rest: found_in.append(df.rdd.getNumPartitions()) or store(df, *rest))
+    scans = scans_of(spark, [(1, "a.md", "x", 0), (1, "a.md", "y", 1), (2, "b.md", "z", 0)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = source_tree.version_history(scans, spark.createDataFrame([(1,)], "file_id long"))
+        assert sorted((r.file_id, r.version, r.raw_text) for r in history.collect()) == [(1, 1, "x"), (1, 2, "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found_in == [23]
